@@ -15,9 +15,10 @@ from ..functions.dates import month_start, parse_withdrawal, parse_ymd
 from ..functions.membership import is_member
 from .billing import distinct_purchases
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps nearly every estimate
-# well inside a 5% error band.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches. 0.5% gives 2^16 registers (about
+# 52 KB per group, a fixed-size buffer that spills like any aggregate), which keeps both large
+# groups and groups of a few dozen accounts, where register collisions dominate, within 5%.
+DISTINCT_RSD = 0.005
 # Accuracy of the quantile summaries: rank error about 1/10000 of a group's size.
 QUANTILE_ACCURACY = 10000
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_start, week_start
 from ..functions.labels import FEED_SEGMENTS, KNOWN_SEGMENTS, NO_LOGIN, NO_LOGIN_ACTIVITY, OTHER_LABEL, normalize_segment
 from .billing import member_user_days
+from .membership import by_user_day
 
 
 def attach_segment(df: DataFrame, segments: DataFrame, day_col: str = "dt") -> DataFrame:
@@ -239,7 +240,7 @@ def activity_entries(
     """
     totals = daily_action_totals(actions)
     k = members.groupBy("user_id", "dt").agg(F.count(F.lit(1)).alias("k"))
-    labels = segments.groupBy(
+    labels = by_user_day(segments).groupBy(
         "user_id", "dt", normalize_segment("user_cluster", missing_label, KNOWN_SEGMENTS).alias("label")
     ).agg(F.count(F.lit(1)).alias("s"))
     return (

@@ -36,13 +36,24 @@ def classify_membership(status: DataFrame) -> DataFrame:
     )
 
 
+def by_user_day(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by ``(user_id, dt)``.
+
+    Every later aggregate or join keyed by ``(user_id, dt)`` (or by more columns that include
+    both) then reuses this partitioning instead of shuffling again. Use it only for tables with
+    about one row per user-day, such as snapshots and logins; fact tables with hot accounts are
+    aggregated first so that map-side combining absorbs the hot keys.
+    """
+    return df.repartition("user_id", "dt")
+
+
 def member_days(status: DataFrame, with_month: bool = True) -> DataFrame:
     """Deduplicated snapshot rows that count as membership on their day.
 
-    The membership filter depends only on the grouping columns, so Catalyst evaluates it below
-    the de-duplicating aggregate and non-member rows never reach the shuffle.
+    Non-member rows are filtered before the only shuffle, which partitions by ``(user_id, dt)``
+    so that de-duplication, per-user-day counts and the joins of the reports all run on it.
     """
-    members = normalize_status(status).where(is_member("dt", "register_dt", "withdraw_dt")).distinct()
+    members = by_user_day(normalize_status(status).where(is_member("dt", "register_dt", "withdraw_dt"))).distinct()
     if with_month:
         members = members.select("dt", month_start("dt").alias("month_dt"), "user_id", "register_dt", "withdraw_dt")
     return members

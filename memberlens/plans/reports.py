@@ -133,7 +133,7 @@ def daily_revenue_by_tier(
     members = membership.member_days(_status(spark, data_dir, start, end), with_month=False)
     purchases = scan_partition_range(spark, data_dir, "purchase_daily", start, end)
     segments = scan_partition_range(spark, data_dir, "segment_daily", start, end)
-    labels = segments.groupBy("user_id", "dt", "user_cluster").agg(F.count(F.lit(1)).alias("s"))
+    labels = membership.by_user_day(segments).groupBy("user_id", "dt", "user_cluster").agg(F.count(F.lit(1)).alias("s"))
     weighted = (
         revenue_entries(members, purchases)
         .join(labels, ["user_id", "dt"], "left")

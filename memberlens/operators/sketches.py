@@ -1,29 +1,37 @@
 """Approximate aggregates for dashboards over very large tables.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles use Greenwald-Khanna
-summaries (``percentile_approx``). Both are mergeable partial aggregates: each task ships one
-fixed-size sketch per group instead of the distinct values, so neither repeats nor a hot key
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``) and quantiles use
+Greenwald-Khanna summaries (``percentile_approx``). Both are mergeable partial aggregates: each task
+ships one bounded sketch per group instead of the distinct values, so neither repeats nor a hot key
 reach a single reducer as raw rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, parse_withdrawal, parse_ymd
 from ..functions.membership import is_member
 from .billing import distinct_purchases
 
-# Relative standard deviation of the distinct-count sketches. 0.5% gives 2^16 registers (about
-# 52 KB per group, a fixed-size buffer that spills like any aggregate), which keeps both large
-# groups and groups of a few dozen accounts, where register collisions dominate, within 5%.
-DISTINCT_RSD = 0.005
+# log2 of the register count of the distinct-count sketches. 2^14 registers give a relative
+# standard error of about 0.7%, so a 5% error is roughly seven standard errors away. A sketch
+# keeps exact hash lists while a group is small and grows to at most 16 KB, so the many small
+# groups of a per-item count stay cheap, and the whole sketch is one binary aggregation buffer
+# that stays inside generated code (``approx_count_distinct`` at this accuracy needs thousands of
+# buffer fields, which turns code generation off).
+DISTINCT_LG_K = 14
+
+
+def approx_distinct(c: str) -> Column:
+    """Estimated number of distinct non-null values of ``c`` in a group, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, DISTINCT_LG_K)).cast("double")
 # Accuracy of the quantile summaries: rank error about 1/10000 of a group's size.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_daily_unique_members(status: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_unique_members(status: DataFrame) -> DataFrame:
     """Estimated distinct members per day, straight from the snapshot rows.
 
     Repeated rows and overlapping registrations do not inflate a sketch, so the exact
@@ -33,25 +41,25 @@ def approx_daily_unique_members(status: DataFrame, rsd: float = DISTINCT_RSD) ->
     return (
         status.where(member & F.col("user_id").isNotNull())
         .groupBy("dt")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("members_est"))
+        .agg(approx_distinct("user_id").alias("members_est"))
     )
 
 
-def approx_monthly_active_users(actions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_active_users(actions: DataFrame) -> DataFrame:
     """Estimated distinct active accounts per month and exact action type."""
     return (
         actions.where(F.col("user_id").isNotNull())
         .groupBy(month_start("dt").alias("month"), "action_type")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
+        .agg(approx_distinct("user_id").alias("users_est"))
     )
 
 
-def approx_distinct_buyers_per_item(purchases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_buyers_per_item(purchases: DataFrame) -> DataFrame:
     """Estimated distinct buyers of each item over the whole period."""
     return (
         purchases.where(F.col("item_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("item_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers_est"))
+        .agg(approx_distinct("user_id").alias("buyers_est"))
     )
 
 

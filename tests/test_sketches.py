@@ -9,9 +9,9 @@ from memberlens.operators import billing, membership, sketches
 from memberlens.sources.tables import scan_table
 
 
-@pytest.fixture(scope="module")
-def folder(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(data_root, request):
+    return os.path.join(data_root, request.param)
 
 
 def within(est, exact, tol):

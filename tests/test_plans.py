@@ -35,3 +35,16 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     df = queries.daily_action_totals(spark, os.path.join(data_root, "sf0.001"))
     text = plan_text(df)
     assert "ReadSchema: struct<dt:date,user_id:bigint,action_type:string,action_count:bigint>" in text
+
+
+def test_repeated_snapshot_rows_combine_before_the_shuffle(spark, data_root):
+    """Copies of a row collapse in each map task, so a hot group of copies never reaches one reducer whole."""
+    from memberlens.operators import membership
+    from memberlens.sources.tables import scan_table
+
+    status = scan_table(spark, os.path.join(data_root, "sf0.001"), "member_status_daily")
+    lines = membership.member_days(status)._jdf.queryExecution().executedPlan().toString().splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for i in exchanges:
+        assert "HashAggregate" in lines[i + 1], "\n".join(lines)

@@ -19,8 +19,8 @@ from .billing import distinct_purchases
 # standard error of about 0.7%, so a 5% error is roughly seven standard errors away. A sketch
 # keeps exact hash lists while a group is small and grows to at most 16 KB, so the many small
 # groups of a per-item count stay cheap, and the whole sketch is one binary aggregation buffer
-# that stays inside generated code (``approx_count_distinct`` at this accuracy needs thousands of
-# buffer fields, which turns code generation off).
+# (``approx_count_distinct`` at this accuracy carries thousands of buffer fields, past Spark's
+# field limit for generated code, and ran about six times slower).
 DISTINCT_LG_K = 14
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -41,29 +42,25 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster that setting names shared storage visible to every executor. When it is unset
-    (a local session, as in tests) a fresh folder is created and registered, so lineage cuts
-    and written tables always land in one known place.
+    On a cluster that setting must name shared storage visible to every executor; without it
+    this fails, as a folder on the driver's own disk can't be read elsewhere. Only a local
+    session, where all tasks share one machine, gets a fresh temporary folder.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not current:
+        if not re.match(r"local($|\[)", context.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="memberlens-")
         spark.conf.set(CHECKPOINT_CONF, current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(current)
     return current.rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
+    """The path of a new sub-folder of the shared folder, for one run of one job.
 
-        return f"{base}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    The folder is created by what is first written there, through Spark's own file system.
+    """
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"

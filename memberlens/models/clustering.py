@@ -11,11 +11,11 @@ from pyspark.ml.functions import vector_to_array
 
 from .features import ACTION_TYPES, log_features
 
-MAGNITUDES = [f"n_{t}" for t in ACTION_TYPES] + ["active_days", "spend", "spend_days"]
+MAGNITUDES = [f"n_{t}" for t in ACTION_TYPES] + ["n_other", "active_days", "spend", "spend_days"]
 
 
 def account_activity(actions: DataFrame, spend: DataFrame) -> DataFrame:
-    """Whole-period activity per account: actions by type, active days and spend."""
+    """Whole-period activity per account: actions by type (any other type as one), active days and spend."""
     acts = (
         actions.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -24,8 +24,10 @@ def account_activity(actions: DataFrame, spend: DataFrame) -> DataFrame:
                 F.coalesce(F.sum(F.when(F.col("action_type") == t, F.col("action_count"))), F.lit(0)).alias(f"n_{t}")
                 for t in ACTION_TYPES
             ],
+            F.coalesce(F.sum("action_count"), F.lit(0)).alias("actions"),
             F.count_distinct("dt").alias("active_days"),
         )
+        .withColumn("n_other", F.col("actions") - sum(F.col(f"n_{t}") for t in ACTION_TYPES))
     )
     money = (
         spend.where(F.col("user_id").isNotNull())
@@ -57,8 +59,7 @@ def engagement_clusters(actions: DataFrame, spend: DataFrame, k: int = 4, seed:
     return assigned.select(
         "user_id",
         rank[F.col("raw_cluster")].alias("cluster"),
-        (F.col("n_view") + F.col("n_read") + F.col("n_click") + F.col("n_search") + F.col("n_bookmark")
-         + F.col("n_download") + F.col("n_share") + F.col("n_review")).alias("actions"),
+        "actions",
         "active_days",
         "spend",
         vector_to_array("features").alias("features"),

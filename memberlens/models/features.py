@@ -21,9 +21,8 @@ def _type_sums(prefix: str = "n_") -> list[Column]:
 def monthly_activity(actions: DataFrame, spend: DataFrame) -> DataFrame:
     """Per ``(user_id, month)``: action counts by type, rows, active days, spend and coin spend.
 
-    Shares of active days are taken over the days the month is observed in the action table,
-    so partial months at either end of the data compare with full ones. The month list is one
-    row per month and is joined back by its key.
+    Shares of active days are taken over the days of the calendar month. Every value comes from
+    the account's own rows of that month.
     """
     acts = (
         actions.where(F.col("user_id").isNotNull())
@@ -49,12 +48,12 @@ def monthly_activity(actions: DataFrame, spend: DataFrame) -> DataFrame:
             F.count_distinct("dt").alias("spend_days"),
         )
     )
-    observed = actions.groupBy(month_start("dt").alias("month")).agg(F.count_distinct("dt").alias("observed_days"))
+    days = F.dayofmonth(F.last_day("month"))
     both = acts.join(money, ["user_id", "month"], "full").na.fill(0)
-    return both.join(observed, "month", "left").select(
+    return both.select(
         "*",
-        (F.col("active_days") / F.greatest(F.col("observed_days"), F.lit(1))).alias("active_share"),
-        (F.col("spend_days") / F.greatest(F.col("observed_days"), F.lit(1))).alias("spend_share"),
+        (F.col("active_days") / days).alias("active_share"),
+        (F.col("spend_days") / days).alias("spend_share"),
         (F.col("action_rows") / F.greatest(F.col("active_days"), F.lit(1))).alias("rows_per_day"),
         (F.col("actions") / F.greatest(F.col("active_days"), F.lit(1))).alias("actions_per_day"),
     )

@@ -15,6 +15,10 @@ from ..functions.dates import month_start
 from ..operators.billing import MONTHLY_FEE, billing_date, distinct_purchases, member_user_days
 from ..operators.membership import member_days
 
+# Member-months at the retention of all cohorts that are added to each cohort's own, so that small and
+# new cohorts get a projection too.
+PRIOR_MONTHS = 20
+
 
 def cohort_lifetime_value(status: DataFrame, purchases: DataFrame, fee: int = MONTHLY_FEE) -> DataFrame:
     """Per cohort: members, member-months, revenue, monthly retention and projected value."""
@@ -50,8 +54,11 @@ def cohort_lifetime_value(status: DataFrame, purchases: DataFrame, fee: int = MO
         F.count(F.when(observable, 1)).alias("at_risk"),
         F.count(F.when(observable & F.col("kept").isNotNull(), 1)).alias("retained"),
     )
-    retention = F.when(F.col("at_risk") > 0, F.col("retained") / F.col("at_risk"))
-    lifetime = F.when(F.col("monthly_retention") < 1, 1 / (1 - F.col("monthly_retention")))
+    pooled = monthly.where(observable).agg(
+        (F.count("kept") + 1) / (F.count(F.lit(1)) + 2)  # under 1 even if nobody has left yet
+    ).scalar()
+    retention = (F.col("retained") + PRIOR_MONTHS * pooled) / (F.col("at_risk") + PRIOR_MONTHS)
+    lifetime = 1 / (1 - F.col("monthly_retention"))
     return (
         per_cohort.withColumn("arpu_month", F.col("observed_revenue") / F.col("member_months"))
         .withColumn("monthly_retention", retention)

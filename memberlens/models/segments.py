@@ -1,4 +1,4 @@
-"""Predict a month's engagement segment from that month's actions and spend.
+"""Predict a month's engagement segment from that month's actions and spend and the segment before.
 
 The target of ``(user, month)`` is its most frequent known label (ties to the smallest).
 Accounts whose id is divisible by 5 are held out: the model never trains on them and only
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
@@ -44,10 +44,13 @@ def segment_predictions(segments: DataFrame, actions: DataFrame, spend: DataFram
         "action_rows", "active_days", "actions", "spend", "spend_coin", "spend_days", "early_days", "late_days",
     ]
     feats = log_features(monthly_activity(actions, spend), magnitudes)
-    data = monthly_targets(segments).join(feats, ["user_id", "month"], "left").na.fill(0)
+    earlier = F.lag("target").over(Window.partitionBy("user_id").orderBy("month"))  # of the latest month before
+    before = monthly_targets(segments).withColumn("earlier", F.coalesce(earlier, F.lit("")))
+    known = [F.when(F.col("earlier") == label, 1.0).otherwise(0.0).alias(f"was_{label[0]}") for label in KNOWN_SEGMENTS]
+    data = before.select("*", *known).join(feats, ["user_id", "month"], "left").na.fill(0)
     cols = [f"log_{c}" for c in magnitudes] + [
         "active_share", "spend_share", "rows_per_day", "actions_per_day", "action_types", "last_active_day", "first_active_day",
-    ]
+    ] + [f"was_{label[0]}" for label in KNOWN_SEGMENTS]
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="target", outputCol="label", handleInvalid="keep"),

@@ -16,14 +16,17 @@ from .billing import MONTHLY_FEE, billing_date, daily_purchase_totals, distinct_
 from .membership import latest_registration
 
 
-def cohort_baseline(df: DataFrame, value: str, partition: str, order: str, a: str, b: str, out: str) -> DataFrame:
+def cohort_baseline(
+    df: DataFrame, value: str, partition: str, order: str, a: str, b: str, out: str, null_first: bool = False
+) -> DataFrame:
     """``out`` = ``value`` where months ``a`` and ``b`` are equal, else the previous row's value.
 
     The previous row is the preceding ``order`` value within ``partition``; missing months are
-    not filled. Rows whose ``order`` key is null are kept apart, so they never act as the
-    predecessor of a dated row.
+    not filled. With ``null_first`` a null ``order`` key is the smallest; otherwise its row is
+    kept apart, so that it never acts as the predecessor of a dated row.
     """
-    w = Window.partitionBy(partition, F.col(order).isNull()).orderBy(order)
+    keys = [F.col(partition)] if null_first else [F.col(partition), F.col(order).isNull()]
+    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
     return df.withColumn(out, F.when(F.col(a) == F.col(b), F.col(value)).otherwise(F.lag(value).over(w)))
 
 
@@ -58,7 +61,7 @@ def cohort_purchase_revenue(members: DataFrame, purchases: DataFrame) -> DataFra
         .groupBy(month_start("dt").alias("month_pay"), month_start("register_dt").alias("month_register"))
         .agg(F.sum("add").alias("payment"))
     )
-    return cohort_baseline(rolled, "payment", "month_pay", "month_register", "month_pay", "month_register", "lag_payment")
+    return cohort_baseline(rolled, "payment", "month_pay", "month_register", "month_pay", "month_register", "lag_payment", null_first=True)
 
 
 def purchases_with_cohort(members: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -74,9 +77,9 @@ def cohort_total_revenue(members: DataFrame, purchases: DataFrame, fee: int = MO
     """Fees plus member purchases per activity month and cohort, beside the previous month.
 
     One member row is kept per user-day (newest registration) so that nothing is counted twice;
-    a fee keeps the cohort of the row that produced it.
+    a fee keeps the cohort of the row that produced it. Rows without a user pay no fee.
     """
-    kept = latest_registration(members)
+    kept = latest_registration(members.where(F.col("user_id").isNotNull()))
     fees = (
         kept.select("user_id", billing_date().alias("date_pay"), "register_dt")
         .distinct()

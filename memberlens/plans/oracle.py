@@ -1,8 +1,7 @@
 """Reference SQL for the jobs, written for DuckDB over views named after the five tables.
 
-Each ``sql/<job>.sql`` restates one job in the original reports' own plain form (fan-out joins,
-stacked aggregates), so comparing it with the Spark plan checks the shortcuts the Spark plans
-take. The files are read here; nothing in the library executes them.
+Each ``sql/<job>.sql`` states what one job returns, in plain joins and sums without the Spark
+plans' shortcuts. The files are read here; nothing in the library executes them.
 """
 
 from __future__ import annotations

@@ -24,5 +24,5 @@ r AS (
 )
 SELECT month_pay, month_register, payment,
        CASE WHEN month_pay = month_register THEN payment
-            ELSE lag(payment) OVER (PARTITION BY month_pay, month_register IS NULL ORDER BY month_register) END AS lag_payment
+            ELSE lag(payment) OVER (PARTITION BY month_pay ORDER BY month_register NULLS FIRST) END AS lag_payment
 FROM r

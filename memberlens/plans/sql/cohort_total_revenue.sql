@@ -15,7 +15,7 @@ kept AS (
     SELECT dt, user_id, register_dt, withdraw_dt FROM (
         SELECT *, row_number() OVER (PARTITION BY user_id, dt ORDER BY register_dt DESC NULLS LAST, withdraw_dt DESC NULLS LAST) AS rn
         FROM m
-    ) WHERE rn = 1
+    ) WHERE rn = 1 AND user_id IS NOT NULL
 ),
 fees AS (SELECT DISTINCT user_id, CASE WHEN date_trunc('month', register_dt) = date_trunc('month', dt) THEN register_dt ELSE date_trunc('month', dt)::DATE END AS date_pay, register_dt FROM kept),
 t AS (

@@ -13,9 +13,9 @@ m AS (
 ),
 p AS (
     SELECT dt, user_id, purchase_id, item_id, payment_amount, release_date, CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(release_date, '%Y-%m-%d')::DATE END AS rd
-    FROM purchase_daily WHERE ingest_date >= DATE '2018-03-30' AND ingest_date < current_date
+    FROM purchase_daily WHERE ingest_date >= DATE '2018-03-30'
 ),
-s AS (SELECT dt, user_id, user_cluster FROM segment_daily WHERE ingest_date >= DATE '2018-03-30' AND ingest_date < current_date),
+s AS (SELECT dt, user_id, user_cluster FROM segment_daily WHERE ingest_date >= DATE '2018-03-30'),
 j AS (
     SELECT p.*, m.user_id AS gold_user_id, s.user_cluster
     FROM p

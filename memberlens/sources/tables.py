@@ -130,6 +130,5 @@ def scan_until_now(
     start: str | _dt.date,
     as_of: str | _dt.date | None = None,
 ) -> DataFrame:
-    """Read everything delivered from ``start`` until now (or until ``as_of``, exclusive)."""
-    end: Column | str | _dt.date = F.current_date() if as_of is None else as_of
-    return in_window(scan_table(spark, data_dir, name), start, end).drop(PARTITION_COL)
+    """Read everything delivered from ``start`` on, today included, or until ``as_of``, exclusive."""
+    return in_window(scan_table(spark, data_dir, name), start, as_of).drop(PARTITION_COL)

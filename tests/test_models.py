@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from memberlens.models import churn, clustering, forecast, lifetime, segments
@@ -51,18 +52,25 @@ def test_segment_model_scores_only_held_out_accounts(spark, tables):
     assert preds.where(F.pmod("user_id", F.lit(5)) != 0).count() == 0
     acc = preds.agg(F.avg((F.col("predicted_cluster") == F.col("target")).cast("double"))).first()[0]
     majority = preds.groupBy("target").count().agg(F.max("count") / F.sum("count")).first()[0]
-    assert acc > majority
+    assert acc >= majority + 0.10
+    before = F.lag("target").over(Window.partitionBy("user_id").orderBy("month"))
+    top = preds.groupBy("target").count().orderBy(F.desc("count")).first()[0]
+    repeated = preds.withColumn("before", F.coalesce(before, F.lit(top))).agg(F.avg((F.col("before") == F.col("target")).cast("double"))).first()[0]
+    assert acc >= repeated
 
 
 def test_segment_model_never_sees_held_out_targets(spark, tables):
     t = tables
-    # The held-out accounts' labels are replaced by a made-up constant; predictions must not move.
+    # The held-out accounts' labels of May and June are replaced by a made-up constant; predictions for May must not move.
     relabelled = t["segment_daily"].withColumn(
-        "user_cluster", F.when(F.pmod("user_id", F.lit(5)) == 0, F.lit("1_LIGHT")).otherwise(F.col("user_cluster"))
+        "user_cluster",
+        F.when((F.pmod("user_id", F.lit(5)) == 0) & (F.col("dt") >= "2018-05-01"), F.lit("1_LIGHT")).otherwise(F.col("user_cluster")),
     )
     a = segments.segment_predictions(t["segment_daily"], t["action_daily"], t["spend_daily"]).select("user_id", "month", "predicted_cluster")
     b = segments.segment_predictions(relabelled, t["action_daily"], t["spend_daily"]).select("user_id", "month", "predicted_cluster")
     joined = a.join(b.withColumnRenamed("predicted_cluster", "other"), ["user_id", "month"])
+    joined = joined.where("month <= '2018-05-01'")
+    assert joined.where("month = '2018-05-01'").count() > 0
     assert joined.where(F.col("predicted_cluster") != F.col("other")).count() == 0
 
 
@@ -73,6 +81,8 @@ def test_clusters_assign_each_account_to_its_nearest_center(spark, tables):
     centers = np.array([pts[labels == k].mean(axis=0) for k in sorted(set(labels))])
     nearest = np.argmin(((pts[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2), axis=1)
     assert (nearest == labels).mean() > 0.99
+    total = tables["action_daily"].where("user_id IS NOT NULL").agg(F.sum("action_count")).first()[0]
+    assert clustering.engagement_clusters(tables["action_daily"], tables["spend_daily"]).agg(F.sum("actions")).first()[0] == total
 
 
 def test_forecast_extends_both_series(spark, tables):
@@ -98,3 +108,4 @@ def test_lifetime_value_totals(spark, tables):
         .first()[0]
     )
     assert ltv.agg(F.sum("observed_revenue")).first()[0] == fees + buys
+    assert ltv.where("projected_revenue IS NULL").isEmpty()

@@ -10,17 +10,18 @@ so the unit that was in flight when a job stopped can simply run again.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import month_start
 from ..operators import history, ingest, membership
 from ..session import job_dir, shared_dir
 from ..sources import io
-from ..sources.tables import scan_table
+from ..sources.tables import TABLES, scan_table
 from . import reports
 
 # Output column order of the cleaned tables.
@@ -30,6 +31,7 @@ CLEAN_COLUMNS = {
     "action_daily": ["dt", "user_id", "action_type", "action_count", "ingest_date"],
     "spend_daily": ["dt", "user_id", "spend", "spend_coin", "ingest_date"],
 }
+DAYS_PER_LOAD = 31
 PURCHASE_COLUMNS = ["purchase_id", "dt", "user_id", "item_id", "payment_amount", "release_dt", "release_date_ok", "ingest_date"]
 MEMBER_DAY_COLUMNS = ["dt", "month_dt", "user_id", "register_dt", "withdraw_dt"]
 
@@ -57,19 +59,18 @@ def ingest_deliveries(
 ) -> str:
     """Validate pending delivery days of ``table`` and write clean rows and quarantine.
 
-    Both outputs are partitioned by ``ingest_date`` and written with dynamic partition
-    overwrite, so rerunning a delivery day (pass ``days``) replaces only that day. Days are
-    logged after the write commits; a stopped run resumes with the unlogged days.
+    Both outputs are partitioned by ``ingest_date``; rerunning a delivery day (pass ``days``)
+    replaces that day alone, also where it has no rows left. Days are logged in steps, each
+    after its write commits; a stopped run resumes with the unlogged days.
     """
     source = scan_table(spark, data_dir, table)
     clean_path, bad_path, log = (io.join_path(out_dir, p) for p in ("clean", "quarantine", "_progress"))
     pending = _pending(spark, source, log, days)
-    if pending:
-        batch = source.where(F.col("ingest_date").isin(pending))
-        clean, bad = ingest.RULES[table](batch)
-        io.write_partitions(clean, clean_path, "ingest_date")
-        io.write_partitions(bad, bad_path, "ingest_date")
-        io.record_finished(spark, log, [d.isoformat() for d in pending])
+    for step in _batches(pending, DAYS_PER_LOAD):
+        clean, bad = ingest.RULES[table](source.where(F.col("ingest_date").isin(step)))
+        io.replace_partitions(clean, clean_path, "ingest_date", step)
+        io.replace_partitions(bad, bad_path, "ingest_date", step)
+        io.record_finished(spark, log, [d.isoformat() for d in step])
     return clean_path
 
 
@@ -204,30 +205,34 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _latest_version(spark: SparkSession, log: str) -> str | None:
-    done = io.finished_units(spark, log)
-    return max(done) if done else None
+def _latest_version(spark: SparkSession, log: str) -> int:
+    """Number of the version written last; 0 before the first."""
+    return max(map(int, io.finished_units(spark, log)), default=0)
+
+
+def _version_path(out_dir: str, name: str, version: int) -> str:
+    return io.join_path(out_dir, name, f"{version:08d}")
 
 
 def maintain_member_state(spark: SparkSession, data_dir: str, out_dir: str, days_per_step: int = 1) -> str:
     """Merge delivery days into the per-account state table; returns the current version.
 
-    Each step writes a new state version named after its last delivery day and logs it; a
-    restart continues from the latest logged version. Because the merge is idempotent and
-    order-independent, replaying a day leaves the state unchanged.
+    Each step writes a new numbered version and logs it before its delivery days; a restart
+    continues from the version written last, whatever days it holds. Because the merge is
+    idempotent and order-independent, replaying a day leaves the state unchanged.
     """
     source = scan_table(spark, data_dir, "member_status_daily")
-    log = io.join_path(out_dir, "_progress")
-    current = _latest_version(spark, log)
+    log, versions = io.join_path(out_dir, "_progress"), io.join_path(out_dir, "_versions")
+    current = _latest_version(spark, versions)
     for step in _batches(_pending(spark, source, log, None), days_per_step):
-        state = io.read_or_empty(spark, io.join_path(out_dir, "state", current), STATE_SCHEMA) if current else None
+        state = io.read_or_empty(spark, _version_path(out_dir, "state", current), STATE_SCHEMA) if current else None
         update = history.day_state(source.where(F.col("ingest_date").isin(step)))
         merged = update if state is None else history.merge_state(state, update)
-        version = step[-1].isoformat()
-        merged.write.mode("overwrite").parquet(io.join_path(out_dir, "state", version))
+        current += 1
+        merged.write.mode("overwrite").parquet(_version_path(out_dir, "state", current))
+        io.record_finished(spark, versions, str(current))
         io.record_finished(spark, log, [d.isoformat() for d in step])
-        current = version
-    return io.join_path(out_dir, "state", current) if current else ""
+    return _version_path(out_dir, "state", current) if current else ""
 
 
 def member_state_upsert(spark: SparkSession, data_dir: str, days_per_step: int = 7) -> DataFrame:
@@ -256,20 +261,20 @@ def maintain_history(spark: SparkSession, data_dir: str, out_dir: str, days_per_
     ranges, which closes versions that end and extends those that continue.
     """
     source = scan_table(spark, data_dir, "member_status_daily")
-    log = io.join_path(out_dir, "_progress")
-    current = _latest_version(spark, log)
+    log, versions = io.join_path(out_dir, "_progress"), io.join_path(out_dir, "_versions")
+    current = _latest_version(spark, versions)
     for step in _batches(_pending(spark, source, log, None), days_per_step):
         previous = (
-            io.read_or_empty(spark, io.join_path(out_dir, "history", current), HISTORY_SCHEMA)
+            io.read_or_empty(spark, _version_path(out_dir, "history", current), HISTORY_SCHEMA)
             if current
             else spark.createDataFrame([], HISTORY_SCHEMA)
         )
         merged = history.merge_history(previous, source.where(F.col("ingest_date").isin(step)))
-        version = step[-1].isoformat()
-        merged.write.mode("overwrite").parquet(io.join_path(out_dir, "history", version))
+        current += 1
+        merged.write.mode("overwrite").parquet(_version_path(out_dir, "history", current))
+        io.record_finished(spark, versions, str(current))
         io.record_finished(spark, log, [d.isoformat() for d in step])
-        current = version
-    return io.join_path(out_dir, "history", current) if current else ""
+    return _version_path(out_dir, "history", current) if current else ""
 
 
 def membership_history_scd2(spark: SparkSession, data_dir: str, days_per_step: int = 7) -> DataFrame:
@@ -299,134 +304,100 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "purchase_release_detail": reports.purchase_release_detail,
 }
 
-# Day column of the reports that have one row set per business day.
+# Day column of the reports whose rows of a business day come from that day's rows alone.
 DAILY_REPORTS = {
     "members_by_registration_day": "dt",
     "daily_revenue_by_tier": "date_pay",
     "member_purchase_share": "date_pay",
     "daily_activity_by_tier": "dt",
+    "purchase_release_detail": "dt",
+}
+# Arguments that make a report read every delivery.
+ALL_DELIVERIES = {
+    "cohort_purchase_revenue": {"start": None, "status_end": None, "purchase_end": None},
+    "purchase_release_detail": {"start": None, "status_end": None},
 }
-
-RUN_SCHEMA = T.StructType(
-    [T.StructField("report", T.StringType()), T.StructField("path", T.StringType()), T.StructField("rows", T.LongType())]
-)
 
 
-def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str, names: Iterable[str] | None = None) -> list[str]:
-    """Write each report for its windows into ``out_dir/<report>``; skip reports already done.
+def refresh_reports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    run: str,
+    names: Iterable[str] | None = None,
+    windows: Mapping[str, Mapping[str, str]] | None = None,
+) -> dict[str, str]:
+    """Write each report into ``out_dir/<run>/<report>`` and return the folders by report.
 
-    A report is logged after its write commits, so a rerun resumes with the first unfinished
-    report and never redoes a finished one.
+    ``windows`` has the arguments of a report that set its delivery windows, where they differ from
+    its defaults. A report is logged with its window and run after its write commits: a stopped run
+    resumes with the first unfinished report, and a new run or window computes it anew.
     """
     log = io.join_path(out_dir, "_progress")
     done = io.finished_units(spark, log)
-    written = []
+    paths = {}
     for name in names or REPORTS:
-        path = io.join_path(out_dir, name)
-        if name not in done:
-            REPORTS[name](spark, data_dir).write.mode("overwrite").parquet(path)
-            io.record_finished(spark, log, name)
-        written.append(name)
-    return written
+        window = dict((windows or {}).get(name, {}))
+        unit = json.dumps([run, name, window], sort_keys=True)
+        paths[name] = io.join_path(out_dir, run, name)
+        if unit not in done:
+            REPORTS[name](spark, data_dir, **window).write.mode("overwrite").parquet(paths[name])
+            io.record_finished(spark, log, unit)
+    return paths
 
 
-def report_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh all eight reports into a fresh folder; return one row per report with its size."""
-    out = job_dir(spark, "reports")
-    names = refresh_reports(spark, data_dir, out)
+def _sizes(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     parts = [
-        spark.read.parquet(io.join_path(out, n)).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(n).alias("report"), F.lit(io.join_path(out, n)).alias("path"), "rows"
-        )
-        for n in names
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
+        for name, path in paths.items()
     ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return reduce(DataFrame.unionByName, parts)
+
+
+def report_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all eight reports into a fresh folder; return one row per report with its size."""
+    return _sizes(spark, refresh_reports(spark, data_dir, job_dir(spark, "reports"), _dt.date.today().isoformat()))
+
+
+def touched_days(spark: SparkSession, data_dir: str, since: _dt.date) -> list[_dt.date]:
+    """Business days of which any table got rows on or after ``since``: one value per calendar day."""
+    parts = [scan_table(spark, data_dir, name).where(F.col("ingest_date") >= F.lit(since)).select("dt").distinct() for name in TABLES]
+    return sorted(r.dt for r in reduce(DataFrame.union, parts).distinct().collect())
 
 
 def backfill_reports(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str,
-    windows: Iterable[tuple[str, str]],
-    changed_since: str,
-    names: Iterable[str] | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str, since: _dt.date, names: Iterable[str] | None = None
 ) -> DataFrame:
-    """Recompute daily reports for past windows, replacing only days touched by late rows.
+    """Recompute what deliveries on or after ``since`` changed, from all deliveries of the days they describe.
 
-    For each window ``[start, end)`` the report is recomputed from its inputs, and only the
-    business days that received a delivery on or after ``changed_since`` inside the window
-    are written, each into its ``(window_start, day)`` partition by dynamic overwrite. Other
-    days of the stored output stay as they were.
+    Daily reports are stored by business day, and only the touched days are replaced. The reports by
+    cohort or registration look across days and are rewritten as a whole if any day was touched.
+    Returns report, day (null for those) and the stored rows.
     """
+    days = touched_days(spark, data_dir, since)
     results = []
-    for name in names or DAILY_REPORTS:
-        day_col = DAILY_REPORTS[name]
+    for name in names or REPORTS:
         path = io.join_path(out_dir, name)
-        for start, end in windows:
-            touched = (
-                scan_table(spark, data_dir, "member_status_daily")
-                .select("dt", "ingest_date")
-                .unionByName(scan_table(spark, data_dir, "purchase_daily").select("dt", "ingest_date"))
-                .unionByName(scan_table(spark, data_dir, "segment_daily").select("dt", "ingest_date"))
-                .unionByName(scan_table(spark, data_dir, "action_daily").select("dt", "ingest_date"))
-                .unionByName(scan_table(spark, data_dir, "spend_daily").select("dt", "ingest_date"))
-                .where(
-                    (F.col("ingest_date") >= F.lit(changed_since).cast("date"))
-                    & (F.col("ingest_date") >= F.lit(start).cast("date"))
-                    & (F.col("ingest_date") < F.lit(end).cast("date"))
-                )
-                .select(F.col("dt").alias(day_col))
-                .distinct()
-            )
-            fresh = (
-                REPORTS[name](spark, data_dir, start, end)
-                .join(touched, day_col, "left_semi")
-                .withColumn("window_start", F.lit(start).cast("date"))
-                .withColumn("day", F.col(day_col))
-            )
-            fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "window_start", "day"
-            ).parquet(path)
-            results.append(
-                spark.read.parquet(path)
-                .where(F.col("window_start") == F.lit(start).cast("date"))
-                .groupBy("window_start", "day")
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit(name).alias("report"), "window_start", "day", "rows")
-            )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def monthly_windows(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
-    """Calendar-month delivery windows covering the status table: one pair per month."""
-    months = (
-        scan_table(spark, data_dir, "member_status_daily")
-        .select(month_start("ingest_date").alias("m"))
-        .distinct()
-        .orderBy("m")
-        .collect()
-    )
-    out = []
-    for r in months:
-        m = r.m
-        nxt = _dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
-        out.append((m.isoformat(), nxt.isoformat()))
-    return out
+        everything = REPORTS[name](spark, data_dir, **ALL_DELIVERIES.get(name, {"start": None, "end": None}))
+        column = DAILY_REPORTS.get(name)
+        if days and column:
+            fresh = everything.where(F.col(column).isin(days)).withColumn("day", F.col(column))
+            io.replace_partitions(fresh, path, "day", days)
+        elif days:
+            everything.write.mode("overwrite").parquet(path)
+        if io.exists(spark, path):
+            day = F.col("day") if column else F.lit(None).cast("date")
+            stored = spark.read.schema(everything.withColumn("day", F.lit(None).cast("date")).schema).parquet(path)
+            results.append(stored.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "day", "rows"))
+    if not results:
+        return spark.createDataFrame([], "report string, day date, rows long")
+    return reduce(DataFrame.unionByName, results)
 
 
 def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the daily reports over every monthly window for late deliveries.
-
-    Late rows are those delivered after their business day; the backfill starts at the
-    earliest such delivery, so every window that received one is recomputed.
-    """
-    status = scan_table(spark, data_dir, "member_status_daily")
-    first_late = status.where(F.col("ingest_date") > F.col("dt")).agg(F.min("ingest_date")).first()[0]
-    since = (first_late or _dt.date.min).isoformat()
-    return backfill_reports(spark, data_dir, job_dir(spark, "backfill"), monthly_windows(spark, data_dir), since)
+    """Backfill all reports for every business day that got late rows, in whichever table."""
+    late = [
+        scan_table(spark, data_dir, name).where(F.col("ingest_date") > F.col("dt")).agg(F.min("ingest_date").alias("first")) for name in TABLES
+    ]
+    first = reduce(DataFrame.union, late).agg(F.min("first")).first()[0]
+    return backfill_reports(spark, data_dir, job_dir(spark, "backfill"), first or _dt.date.max)

@@ -10,17 +10,12 @@ and every unit's write is idempotent.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists and holds data (works for any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
@@ -40,6 +35,31 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "p
     )
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str, values: list) -> None:
+    """Replace the partitions of ``values`` with the rows of ``df``, also those that have none left.
+
+    Rows are rebalanced on the partition column first, so that a partition gets a few files
+    instead of one from every task.
+    """
+    spark = df.sparkSession
+    write_partitions(df.hint("rebalance", F.col(partition_col)), path, partition_col)
+    stored = [v for v in values if exists(spark, f"{path}/{partition_col}={v}")]
+    if stored:
+        filled = {r[0] for r in df.select(partition_col).distinct().collect()}  # of the given values
+        nothing = df.drop(partition_col).limit(0)
+        for value in (v for v in stored if v not in filled):
+            nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
+def written(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a result table to ``path`` and return it as read back, columns in their order."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = df.hint("rebalance", F.col(partition_by)).write.mode("overwrite").partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def append_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Add rows to a partitioned table without touching existing files."""
     df.write.mode("append").partitionBy(partition_col).parquet(path)
@@ -79,9 +99,3 @@ def delivery_days(df: DataFrame, column: str = "ingest_date") -> list[_dt.date]:
 def join_path(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder when ``path`` is on the local file system."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(_local(path), exist_ok=True)

@@ -141,13 +141,27 @@ def read_members_by_registration_day(spark: SparkSession, out_dir: str) -> DataF
 def stream_purchase_dedup(spark: SparkSession, landing: str, out_dir: str, files_per_trigger: int = 1, wait: bool = True) -> StreamingQuery:
     """Forward each purchase id once, with the columns of its first delivery.
 
-    Seen ids live in the state store and the file sink commits each micro-batch once, so no
-    id is written twice, also across restarts.
+    The forwarded purchases are themselves the state: a micro-batch keeps the earliest copy of each id
+    and drops those already forwarded, reading only the business days it touches. Each batch has a folder
+    of its own, which a replay after a stop replaces, so no id is written twice.
     """
     purchases = delivery_stream(spark, landing, "purchase_daily", files_per_trigger)
-    first = purchases.where(F.col("purchase_id").isNotNull()).dropDuplicates(["purchase_id"])
-    q = _start(first, io.join_path(out_dir, "_checkpoint"), None, path=io.join_path(out_dir, "purchases"))
-    return _run(q, wait)
+    table = io.join_path(out_dir, "purchases")
+    stored = T.StructType([*SCHEMAS["purchase_daily"].fields, T.StructField("batch", T.LongType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        first = (
+            batch.where(F.col("purchase_id").isNotNull())
+            .groupBy("purchase_id")
+            .agg(F.min_by(F.struct(*[c for c in batch.columns if c != "purchase_id"]), "ingest_date").alias("row"))
+            .select("purchase_id", "row.*")
+        )
+        seen = io.read_or_empty(session, table, stored).where(F.col("batch") != batch_id)
+        seen = seen.join(first.select("dt").distinct(), "dt", "left_semi").select("purchase_id")
+        first.join(seen, "purchase_id", "left_anti").write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    return _run(_start(purchases, io.join_path(out_dir, "_checkpoint"), write), wait)
 
 
 def read_purchase_dedup(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ingestion, incremental maintenance and report refresh: reruns change nothing and a stopped
 run resumes to the same result as an uninterrupted one."""
 
+import datetime as dt
 import glob
 import os
 
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from memberlens.operators import history, membership
 from memberlens.plans import pipelines as P
+from memberlens.plans import queries, reports, result_tables
+from memberlens.session import shared_dir
 from memberlens.sources import io
-from memberlens.sources.tables import scan_table
+from memberlens.sources.tables import SCHEMAS, scan_table
 
 
 @pytest.fixture(scope="module")
@@ -99,23 +102,91 @@ def test_history_merge_twice_changes_nothing(spark, folder):
     assert same(once, history.merge_history(once, status))
 
 
-def test_refresh_resumes_without_redoing_reports(spark, folder, tmp_path):
-    out = str(tmp_path / "reports")
-    P.refresh_reports(spark, folder, out, ["members_by_registration_day"])
-    stamp = os.path.getmtime(os.path.join(out, "members_by_registration_day"))
-    P.refresh_reports(spark, folder, out)
-    assert os.path.getmtime(os.path.join(out, "members_by_registration_day")) == stamp
-    assert io.finished_units(spark, os.path.join(out, "_progress")) == set(P.REPORTS)
+def deliver(spark, folder, rows):
+    """A made-up status table; the other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        data = [(D(dt), user, reg, "NULL", D(day)) for dt, user, reg, day in rows] if name == "member_status_daily" else []
+        spark.createDataFrame(data, schema).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def test_backfill_replaces_only_touched_days(spark, folder, tmp_path):
-    out = str(tmp_path / "backfill")
-    windows = P.monthly_windows(spark, folder)[:2]
-    P.backfill_reports(spark, folder, out, windows, "2000-01-01", ["members_by_registration_day"])
+def D(text):
+    return dt.date.fromisoformat(text)
+
+
+FIRST = [("2018-04-29", 1, "2018-04-01", "2018-04-29"), ("2018-04-30", 1, "2018-04-01", "2018-04-30")]
+
+
+def test_refresh_resumes_and_a_new_run_shows_new_rows(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "reports")
+    deliver(spark, folder, FIRST)
+    first = P.refresh_reports(spark, folder, out, "monday", ["members_by_registration_day"])["members_by_registration_day"]
+    stamp = os.path.getmtime(first)
+    paths = P.refresh_reports(spark, folder, out, "monday")
+    assert os.path.getmtime(first) == stamp and set(paths) == set(P.REPORTS)
+    deliver(spark, folder, [*FIRST, ("2018-05-01", 1, "2018-04-01", "2018-05-01")])
+    second = P.refresh_reports(spark, folder, out, "tuesday", ["members_by_registration_day"])
+    assert spark.read.parquet(second["members_by_registration_day"]).count() == 3
+    window = {"members_by_registration_day": {"start": "2018-05-01", "end": "2018-06-01"}}
+    third = P.refresh_reports(spark, folder, out, "tuesday", ["members_by_registration_day"], window)
+    assert spark.read.parquet(third["members_by_registration_day"]).count() == 1
+
+
+def test_backfill_recomputes_a_day_from_all_its_deliveries(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "backfill")
+    deliver(spark, folder, FIRST)
+    assert P.backfill_reports(spark, folder, out, D("2018-01-01")).where("report = 'members_by_registration_day'").count() == 2
     path = os.path.join(out, "members_by_registration_day")
-    before = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "*", "day=*"))}
-    late_only = P.backfill_reports(spark, folder, out, windows, windows[1][0], ["members_by_registration_day"])
-    after = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "*", "day=*"))}
-    first_window = [p for p in before if f"window_start={windows[0][0]}" in p]
-    assert first_window and all(after[p] == before[p] for p in first_window)
-    assert late_only.count() > 0
+    untouched = os.path.getmtime(os.path.join(path, "day=2018-04-30"))
+    deliver(spark, folder, [*FIRST, ("2018-04-29", 2, "2018-04-01", "2018-05-02")])
+    P.backfill_reports(spark, folder, out, D("2018-05-01"))
+    got = spark.read.parquet(path).where("dt = '2018-04-29'").collect()
+    assert [r.accumulation_gold_uu for r in got] == [2]
+    assert os.path.getmtime(os.path.join(path, "day=2018-04-30")) == untouched
+
+
+@pytest.mark.parametrize("maintain, schema", [(P.maintain_member_state, P.STATE_SCHEMA), (P.maintain_history, P.HISTORY_SCHEMA)])
+def test_a_late_delivery_day_survives_the_next_merge(spark, tmp_path, maintain, schema):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "state")
+    for rows in (FIRST, [*FIRST, ("2018-04-20", 2, "2018-04-01", "2018-04-20")], [*FIRST, ("2018-04-20", 2, "2018-04-01", "2018-04-20"), ("2018-05-01", 3, "2018-04-01", "2018-05-01")]):
+        deliver(spark, folder, rows)
+        path = maintain(spark, folder, out)
+    assert {r.user_id for r in spark.read.schema(schema).parquet(path).collect()} == {1, 2, 3}
+
+
+def test_a_rerun_day_is_replaced_even_if_nothing_is_left(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "clean")
+    deliver(spark, folder, [*FIRST, ("2018-04-30", None, "2018-04-01", "2018-04-30")])
+    P.ingest_deliveries(spark, folder, "member_status_daily", out)
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 1
+    deliver(spark, folder, FIRST)
+    P.ingest_deliveries(spark, folder, "member_status_daily", out, days=[D("2018-04-30")])
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 0
+    assert spark.read.parquet(os.path.join(out, "clean")).count() == 2
+
+
+def test_purchases_delivered_today_are_read(spark, tmp_path):
+    today = dt.date.today()
+    for name, schema in SCHEMAS.items():
+        rows = [(today, 1, i, 5, 100, "2018-04-01", today - dt.timedelta(days=i)) for i in (0, 1)] if name == "purchase_daily" else []
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert reports.purchase_release_detail(spark, str(tmp_path)).count() == 2
+
+
+def test_result_tables_are_stored(spark, folder):
+    table = result_tables.member_days(spark, folder)
+    assert same(table, queries.member_days(spark, folder))
+    assert all("/dt=2018-" in name for name in table.inputFiles())
+    assert same(result_tables.membership_spells(spark, folder), queries.membership_spells(spark, folder))
+
+
+def test_a_cluster_needs_a_shared_folder():
+    class Cluster:
+        class sparkContext:
+            master = "yarn"
+            getCheckpointDir = staticmethod(lambda: None)
+
+        class conf:
+            get = staticmethod(lambda key, default: default)
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(Cluster)

@@ -11,6 +11,7 @@ import hashlib
 import heapq
 import json
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -18,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from memberlens.llm.pieces import PieceEncoder
+from memberlens.llm.pieces import PLAIN_PIECE, PieceEncoder
 from memberlens.llm.rows import add_columns
 
 NEVER = np.iinfo(np.int64).max
@@ -60,6 +61,7 @@ class BytePairEncoder:
         self.pair_keys = keys[order]
         self.pair_ranks = np.arange(len(keys))[order]
 
+        self.letter_of = {b: letter for letter, b in letters.items()}
         self.tokens = {letter: vocab[letter] for letter in letters}
         self.tokens |= {a + b: vocab[a + b] for a, b in self._stable(vocab, merges)}
         self.longest = max(map(len, self.tokens))
@@ -126,6 +128,24 @@ class BytePairEncoder:
     def merge_exactly(self, word: str) -> list[int]:
         """Merge pair by pair: lowest rank first, leftmost of equal ranks."""
         ids = [self.tokens[c] for c in word]
+        return self.merge_short(ids) if len(ids) <= 100 else self.merge_long(ids)
+
+    def merge_short(self, ids: list[int]) -> list[int]:
+        """Looks through all pairs each time, which is quickest for a few."""
+        merge, none = self.merge.get, (NEVER, -1)
+        found = [merge(pair, none) for pair in zip(ids, ids[1:])]
+        while found and (best := min(found))[0] != NEVER:
+            i = found.index(best)
+            ids[i : i + 2] = [best[1]]
+            del found[i]
+            if i:
+                found[i - 1] = merge((ids[i - 1], ids[i]), none)
+            if i < len(found):
+                found[i] = merge((ids[i], ids[i + 1]), none)
+        return ids
+
+    def merge_long(self, ids: list[int]) -> list[int]:
+        """Keeps the pairs in a heap, so that time stays near linear."""
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         queue = [(*self.merge[p], i, *p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.merge]
         queue = [(rank, i, token, a, b) for rank, token, i, a, b in queue]
@@ -159,6 +179,9 @@ class BytePairEncoder:
         """Ids of each piece as little-endian unsigned 32-bit integers."""
         parts: list[list[str | int]] = []
         for piece in pieces:
+            if PLAIN_PIECE.fullmatch(piece):  # one word
+                parts.append([piece.encode().decode("latin-1").translate(self.letter_of)])
+                continue
             own: list[str | int] = []
             for text in self.special_at.split(piece) if self.special_at else [piece]:
                 if text in self.special:
@@ -169,7 +192,9 @@ class BytePairEncoder:
         words = list({x for own in parts for x in own if isinstance(x, str)})
         ids = dict(zip(words, self.encode_words(words)))
         return [
-            np.fromiter(chain.from_iterable(ids[x] if isinstance(x, str) else (x,) for x in own), dtype="<u4").tobytes()
+            array("I", ids[own[0]] if len(own) == 1 and isinstance(own[0], str) else [
+                token for x in own for token in (ids[x] if isinstance(x, str) else (x,))
+            ]).tobytes()
             for own in parts
         ]
 

@@ -1,8 +1,8 @@
 """Encoding texts piece by piece, with the ids of frequent pieces kept.
 
-A byte-level tokenizer never merges across the border between a word and the white space before
-it. A piece is a run of other characters with at most one white-space character before it, or
-the rest of a longer white-space run, so the ids of a text are those of its pieces in a row.
+Byte-level tokenizers of this kind split texts into runs of letters, of digits, of other characters
+and of white space, where a space before a run belongs to it, and never merge across runs. A
+piece ends only where such a run certainly ends, so the ids of a text are those of its pieces in a row.
 """
 
 from __future__ import annotations
@@ -11,8 +11,16 @@ import re
 from collections.abc import Callable
 
 #: The characters with Unicode's White_Space property.
-WHITE = r"\t-\r \x85\xa0  -     　"
-PIECES = re.compile(f"[{WHITE}]+(?![^{WHITE}])|[{WHITE}]?[^{WHITE}]+")
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+PLAIN = f" ?(?:[{LETTERS}]++|[0-9]++)"
+PIECES = re.compile(
+    f"{PLAIN}(?![^\\x00-\\x7f{WHITE}])"  # a word or number, unless a letter of another script may follow
+    f"|[{WHITE}]+(?![^{WHITE}])"  # white space but for the last character before a run
+    f"|[^\\S ](?=[^{WHITE}])"  # that last character, if it isn't a space
+    f"|[{WHITE}]?[^{WHITE}]+"
+)
+PLAIN_PIECE = re.compile(PLAIN)
 
 
 class PieceEncoder:

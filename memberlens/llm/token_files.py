@@ -37,9 +37,27 @@ def library_encoder(path: str) -> PieceEncoder:
     library.no_truncation()
     library.no_padding()
 
-    def encode(pieces: list[str]) -> list[bytes]:
+    def one_by_one(pieces: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in library.encode_batch_fast(pieces, add_special_tokens=False)]
 
+    special = next(((i, t.content) for i, t in library.get_added_tokens_decoder().items() if t.special), None)
+
+    def joined(pieces: list[str]) -> list[bytes]:
+        """One call for many pieces, with a special token between them: the library starts anew behind it."""
+        number, mark = special
+        text = mark.join(pieces)
+        ids = np.array(library.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.flatnonzero(ids == number)
+        if len(ends) != len(pieces) - 1:  # a piece has the special token itself
+            return one_by_one(pieces)
+        raw, bounds = ids.tobytes(), [0, *(4 * ends + 4).tolist(), 4 * len(ids) + 4]
+        return [raw[a : b - 4] for a, b in zip(bounds, bounds[1:])]
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        if special is None:
+            return one_by_one(pieces)
+        return [ids for at in range(0, len(pieces), 1000) for ids in joined(pieces[at : at + 1000])]
+
     return PieceEncoder(encode)
 
 

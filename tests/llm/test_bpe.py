@@ -44,7 +44,7 @@ def test_ids_cut_inside_a_character_decode_as_the_library_does():
 def test_every_token_is_proposed_only_if_merging_makes_it():
     bpe, _ = encoder(PATH)
     for word, token in random.Random(2).sample(sorted(bpe.tokens.items()), 3000):
-        assert bpe.merge_exactly(word) == [token]
+        assert bpe.merge_exactly(word) == bpe.merge_long([bpe.tokens[c] for c in word]) == [token]
 
 
 def test_frames_keep_odd_rows(spark):

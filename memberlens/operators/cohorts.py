@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_start
 from ..functions.labels import NO_LOGIN, normalize_segment
 from .billing import MONTHLY_FEE, billing_date, daily_purchase_totals, distinct_purchases, member_user_days
-from .membership import latest_registration
+from .membership import latest_registration, member_days
 
 
 def cohort_baseline(
@@ -139,3 +139,19 @@ def arpu_by_segment_month(members: DataFrame, purchases: DataFrame, segments: Da
         )
         .withColumn("arpu", (F.col("fee_revenue") + F.col("purchase_revenue")) / F.col("members"))
     )
+
+
+def monthly_member_churn(status: DataFrame) -> DataFrame:
+    """Per cohort and month: members of the month before, and how many of them have no member row now."""
+    members = member_days(status).where(F.col("user_id").isNotNull())
+    cohort_months = members.select("user_id", "month_dt", month_start("register_dt").alias("cohort_month")).distinct()
+    before = cohort_months.select("user_id", "cohort_month", F.add_months("month_dt", 1).alias("month"))
+    now = cohort_months.select("user_id", F.col("month_dt").alias("month")).distinct().withColumn("stayed", F.lit(True))
+    last = status.agg(month_start(F.max("dt"))).scalar()
+    return (
+        before.where(F.col("month") <= last)
+        .join(now, ["user_id", "month"], "left")
+        .groupBy("cohort_month", "month")
+        .agg(F.count(F.lit(1)).alias("members_before"), F.count(F.when(F.col("stayed").isNull(), 1)).alias("churned"))
+        .withColumn("churn_rate", F.col("churned") / F.col("members_before"))
+    )

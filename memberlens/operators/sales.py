@@ -7,7 +7,7 @@ before it meets the item key; no join is keyed by item on raw purchase rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, parse_ymd
@@ -131,3 +131,26 @@ def release_bucket_revenue(purchases: DataFrame, members: DataFrame) -> DataFram
     return tiered.groupBy(month_start("dt").alias("month"), "relese_period", purchase_tier().alias("user_flag")).agg(
         F.count("purchase_id").alias("purchases"), F.coalesce(F.sum("payment_amount"), F.lit(0)).alias("revenue")
     )
+
+
+def item_catalogue(purchases: DataFrame) -> DataFrame:
+    """Per item: its commonest valid release date and price, sales period and number of purchases.
+
+    Ties go to the earliest date and the smallest price. Purchases are counted by item and value
+    first, so a bestseller reaches the last step as a few rows.
+    """
+    sold = distinct_purchases(purchases).where(F.col("item_id").isNotNull()).withColumn("release_dt", parse_ymd("release_date"))
+
+    def commonest(column: str, condition: Column, **more: Column) -> DataFrame:
+        counts = sold.where(condition).groupBy("item_id", column).agg(F.count(F.lit(1)).alias("n"))
+        top = F.min(F.struct((-F.col("n")).alias("order"), F.col(column)))[column]
+        return counts.groupBy("item_id").agg(top.alias(column), *[c.alias(name) for name, c in more.items()])
+
+    dates = commonest("release_dt", F.col("release_dt").isNotNull(), release_dates=F.count(F.lit(1)))
+    prices = commonest("payment_amount", F.col("payment_amount") > 0).withColumnRenamed("payment_amount", "list_price")
+    totals = sold.groupBy("item_id").agg(
+        F.min("dt").alias("first_sale_dt"), F.max("dt").alias("last_sale_dt"), F.count(F.lit(1)).alias("purchases")
+    )
+    return totals.join(dates, "item_id", "left").join(prices, "item_id", "left").select(
+        "item_id", "release_dt", F.coalesce("release_dates", F.lit(0)).alias("release_dates"), "list_price", "first_sale_dt", "last_sale_dt", "purchases"
+    )

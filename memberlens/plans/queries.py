@@ -298,3 +298,13 @@ def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily data-quality counts of the membership snapshots."""
     return audits.status_quality_summary(_read(spark, data_dir, "member_status_daily"))
+
+
+def item_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release date, price and sales period of every item."""
+    return sales.item_catalogue(_read(spark, data_dir, "purchase_daily"))
+
+
+def monthly_member_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members lost since the month before, per registration cohort."""
+    return cohorts.monthly_member_churn(_read(spark, data_dir, "member_status_daily"))

@@ -62,3 +62,8 @@ def membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly revenue by kind and paying members."""
     return written(queries.monthly_revenue_summary(spark, data_dir), job_dir(spark, "monthly-revenue-summary"))
+
+
+def item_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the item table."""
+    return written(queries.item_catalogue(spark, data_dir), job_dir(spark, "item-catalogue"))

@@ -54,11 +54,5 @@ def diff_days(a: str | Column, b: str | Column) -> Column:
     return F.datediff(col(a), col(b)).cast("long")
 
 
-def diff_months(a: str | Column, b: str | Column) -> Column:
-    """Calendar month boundaries crossed from ``b`` to ``a``."""
-    a, b = col(a), col(b)
-    return (F.year(a) - F.year(b)) * 12 + F.month(a) - F.month(b)
-
-
 def is_first_of_month(c: str | Column) -> Column:
     return F.dayofmonth(col(c)) == 1

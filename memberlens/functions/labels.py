@@ -34,6 +34,24 @@ def normalize_segment(
     )
 
 
+def segment_rank(c: str | Column) -> Column:
+    """Place of a normalized label among all in text order: 0 for missing, known ones, then ``else``.
+
+    The minimum of numbers is a hash aggregate, that of texts sorts its rows.
+    """
+    c = col(c)
+    rank = F.when(c.isNull(), 0)
+    for place, label in enumerate(KNOWN_SEGMENTS, 1):
+        rank = rank.when(c == label, place)
+    return rank.otherwise(len(KNOWN_SEGMENTS) + 1)
+
+
+def segment_name(rank: str | Column, missing_label: str = NO_LOGIN) -> Column:
+    """The normalized label at a place of ``segment_rank``."""
+    names = F.array(*[F.lit(label) for label in (missing_label, *KNOWN_SEGMENTS, OTHER_LABEL)])
+    return F.get(names, col(rank).cast("int"))
+
+
 def release_bucket(
     age_days: str | Column,
     edges: tuple[int, ...] = RELEASE_EDGES,

@@ -78,6 +78,18 @@ def member_user_days(members: DataFrame) -> DataFrame:
     )
 
 
+def left_join_users(df: DataFrame, keys: list[str], *lookups: DataFrame) -> DataFrame:
+    """Left join of ``lookups`` on ``keys``, of which ``user_id`` is one.
+
+    Rows without a user match nothing. They stay out of the join, where all those of a day would
+    meet in one task, and get nulls.
+    """
+    joined = df.where(F.col("user_id").isNotNull())
+    for lookup in lookups:
+        joined = joined.join(lookup, keys, "left")
+    return joined.unionByName(df.where(F.col("user_id").isNull()), allowMissingColumns=True)
+
+
 def classify_payments(ledger: DataFrame, members: DataFrame) -> DataFrame:
     """Label ledger entries ``gold`` (member fee), ``gold-premier`` (member purchase) or ``free``.
 
@@ -85,7 +97,7 @@ def classify_payments(ledger: DataFrame, members: DataFrame) -> DataFrame:
     by overlapping registrations.
     """
     keys = member_user_days(members).withColumnRenamed("dt", "date_pay")
-    return ledger.join(keys, ["user_id", "date_pay"], "left").select(
+    return left_join_users(ledger, ["user_id", "date_pay"], keys).select(
         "user_id",
         "date_pay",
         "payment",
@@ -109,7 +121,7 @@ def classify_purchases(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Each purchase row with ``is_member`` on its day and the buyer tier; repeats kept."""
     keys = member_user_days(members)
     return (
-        purchases.join(keys, ["user_id", "dt"], "left")
+        left_join_users(purchases, ["user_id", "dt"], keys)
         .withColumn("is_member", F.col("member").isNotNull())
         .select("purchase_id", "dt", "user_id", "payment_amount", "is_member", purchase_tier().alias("user_flag"))
     )
@@ -148,7 +160,7 @@ def monthly_revenue_summary(members: DataFrame, purchases: DataFrame, fee: int =
         .groupBy(month_start("date_pay").alias("month"))
         .agg(F.sum("payment").alias("fee_revenue"))
     )
-    tiers = distinct_purchases(purchases).join(member_user_days(members), ["user_id", "dt"], "left")
+    tiers = left_join_users(distinct_purchases(purchases), ["user_id", "dt"], member_user_days(members))
     is_member = F.col("member").isNotNull()
     buys = tiers.groupBy(month_start("dt").alias("month")).agg(
         F.sum(F.when(is_member, F.col("payment_amount"))).alias("member_purchase_revenue"),

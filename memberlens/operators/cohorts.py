@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
 from ..functions.labels import NO_LOGIN, normalize_segment
-from .billing import MONTHLY_FEE, billing_date, daily_purchase_totals, distinct_purchases, member_user_days
+from .billing import MONTHLY_FEE, billing_date, daily_purchase_totals, member_user_days
 from .membership import latest_registration, member_days
+from .revenue import member_month_revenue
 
 
 def cohort_baseline(
@@ -113,21 +114,9 @@ def arpu_by_segment_month(members: DataFrame, purchases: DataFrame, segments: Da
     commonest = label_counts.groupBy("user_id", "month").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("label"))).alias("top")
     ).select("user_id", "month", F.col("top.label").alias("segment"))
-    fees = (
-        member_rows.select("user_id", month_start("dt").alias("month"), billing_date().alias("date_pay"))
-        .distinct()
-        .groupBy("user_id", "month")
-        .agg((F.count(F.lit(1)) * F.lit(fee)).cast("long").alias("fees"))
-    )
-    bought = (
-        distinct_purchases(purchases)
-        .join(keys, ["user_id", "dt"], "inner")
-        .groupBy("user_id", month_start("dt").alias("month"))
-        .agg(F.sum("payment_amount").alias("purchases"))
-    )
     per_user = (
-        fees.join(commonest, ["user_id", "month"], "left")
-        .join(bought, ["user_id", "month"], "left")
+        member_month_revenue(member_rows, purchases, fee)
+        .join(commonest, ["user_id", "month"], "left")
         .withColumn("segment", F.coalesce("segment", F.lit(NO_LOGIN)))
     )
     return (

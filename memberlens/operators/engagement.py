@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, week_start
-from ..functions.labels import FEED_SEGMENTS, KNOWN_SEGMENTS, NO_LOGIN, NO_LOGIN_ACTIVITY, OTHER_LABEL, normalize_segment
+from ..functions.labels import FEED_SEGMENTS, KNOWN_SEGMENTS, NO_LOGIN, NO_LOGIN_ACTIVITY, OTHER_LABEL, normalize_segment, segment_name, segment_rank
 from .billing import member_user_days
 
 
@@ -21,11 +21,14 @@ def attach_segment(df: DataFrame, segments: DataFrame, day_col: str = "dt") -> D
     return df.join(seg, ["user_id", day_col], "left")
 
 
+def lowest_rank_per_user_day(segments: DataFrame) -> DataFrame:
+    """Rank of the smallest normalized label per ``(user_id, dt)``; ``min`` ignores repeats, so this is exact."""
+    return segments.groupBy("user_id", "dt").agg(F.min(segment_rank("user_cluster")).alias("rank"))
+
+
 def lowest_label_per_user_day(segments: DataFrame, missing_label: str = NO_LOGIN) -> DataFrame:
-    """Smallest normalized label per ``(user_id, dt)``; ``min`` ignores repeats, so this is exact."""
-    return segments.groupBy("user_id", "dt").agg(
-        F.min(normalize_segment("user_cluster", missing_label)).alias("user_cluster")
-    )
+    """Smallest normalized label per ``(user_id, dt)``."""
+    return lowest_rank_per_user_day(segments).select("user_id", "dt", segment_name("rank", missing_label).alias("user_cluster"))
 
 
 def lowest_segment_per_registration(members: DataFrame, segments: DataFrame, missing_label: str = NO_LOGIN) -> DataFrame:
@@ -34,12 +37,12 @@ def lowest_segment_per_registration(members: DataFrame, segments: DataFrame, mis
     A member day without a segment row takes ``missing_label``, which sorts first; ``else``
     sorts last. Null users are kept here so that callers decide how to count them.
     """
-    day_labels = lowest_label_per_user_day(segments, missing_label)
     return (
         members.select("user_id", "dt", "register_dt")
-        .join(day_labels, ["user_id", "dt"], "left")
+        .join(lowest_rank_per_user_day(segments), ["user_id", "dt"], "left")
         .groupBy("user_id", "register_dt")
-        .agg(F.min(F.coalesce("user_cluster", F.lit(missing_label))).alias("user_cluster"))
+        .agg(F.min(F.coalesce("rank", F.lit(0))).alias("rank"))
+        .select("user_id", "register_dt", segment_name("rank", missing_label).alias("user_cluster"))
     )
 
 

@@ -15,15 +15,23 @@ from ..functions.dates import OPEN_MARKER, OPEN_SENTINEL, diff_days, month_start
 from ..functions.membership import is_member, status_label
 
 STATUS_KEYS = ["dt", "user_id", "register_dt", "withdraw_dt"]
+# Days of the years 0 to 9999 counted from 1970, plus DAY_OFFSET, lie between 0 and DAY_RANGE.
+DAY_OFFSET, DAY_RANGE = 1_000_000, 1 << 22
 
 
-def normalize_status(status: DataFrame, missing: str = OPEN_MARKER, sentinel: str = OPEN_SENTINEL) -> DataFrame:
-    """Parse both text dates; the open-membership marker in ``withdraw_dt`` becomes ``sentinel``."""
+def normalize_status(
+    status: DataFrame, missing: str = OPEN_MARKER, sentinel: str = OPEN_SENTINEL, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Parse both text dates; the open-membership marker in ``withdraw_dt`` becomes ``sentinel``.
+
+    Columns named in ``keep`` stay beside the parsed ones.
+    """
     return status.select(
         "dt",
         "user_id",
         parse_ymd("register_dt").alias("register_dt"),
         parse_withdrawal("withdraw_dt", missing, sentinel).alias("withdraw_dt"),
+        *keep,
     )
 
 
@@ -56,14 +64,20 @@ def member_day_counts(members: DataFrame) -> DataFrame:
 def latest_registration(members: DataFrame) -> DataFrame:
     """One member row per ``(user_id, dt)``: newest registration, then newest withdrawal.
 
-    ``max_by`` over a struct keeps this a hash aggregate with map-side combine instead of a
-    window sort; nulls rank below every date because struct ordering puts nulls first.
+    Both dates are packed into one number, as the maximum of a number is a hash aggregate while
+    that of a struct sorts its rows. A null date is 0 and ranks below every date.
     """
-    best = F.max(F.struct("register_dt", "withdraw_dt"))
+    number = lambda c: F.coalesce(F.unix_date(c).cast("long") + DAY_OFFSET, F.lit(0))
+    date = lambda n: F.when(n > 0, F.date_from_unix_date((n - DAY_OFFSET).cast("int")))
     return (
         members.groupBy("dt", "user_id")
-        .agg(best.alias("best"))
-        .select("dt", "user_id", F.col("best.register_dt").alias("register_dt"), F.col("best.withdraw_dt").alias("withdraw_dt"))
+        .agg(F.max(number("register_dt") * DAY_RANGE + number("withdraw_dt")).alias("best"))
+        .select(
+            "dt",
+            "user_id",
+            date(F.shiftright("best", 22)).alias("register_dt"),
+            date(F.pmod("best", F.lit(DAY_RANGE))).alias("withdraw_dt"),
+        )
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, parse_ymd
-from .billing import distinct_purchases, member_user_days, purchase_tier
+from .billing import distinct_purchases, left_join_users, member_user_days, purchase_tier
 from .releases import bucket_release_age, release_age
 
 
@@ -125,7 +125,7 @@ def purchase_frequency_distribution(purchases: DataFrame) -> DataFrame:
 def release_bucket_revenue(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Monthly purchases and revenue by release-age bucket and buyer tier."""
     p = bucket_release_age(release_age(distinct_purchases(purchases)))
-    tiered = p.join(member_user_days(members), ["user_id", "dt"], "left").withColumn(
+    tiered = left_join_users(p, ["user_id", "dt"], member_user_days(members)).withColumn(
         "is_member", F.col("member").isNotNull()
     )
     return tiered.groupBy(month_start("dt").alias("month"), "relese_period", purchase_tier().alias("user_flag")).agg(
@@ -154,3 +154,33 @@ def item_catalogue(purchases: DataFrame) -> DataFrame:
     return totals.join(dates, "item_id", "left").join(prices, "item_id", "left").select(
         "item_id", "release_dt", F.coalesce("release_dates", F.lit(0)).alias("release_dates"), "list_price", "first_sale_dt", "last_sale_dt", "purchases"
     )
+
+
+def items_bought_together(purchases: DataFrame, k: int = 10, block: int = 1000) -> DataFrame:
+    """For each item the ``k`` others that most accounts bought too; ties go to the smaller item id.
+
+    Each pair is counted once and then read in both directions. The items of an account that has
+    over ``block`` of them are dealt out to several tasks, each of which meets all of the account's items.
+    """
+    bought = purchases.where("user_id IS NOT NULL AND item_id IS NOT NULL").select("user_id", "item_id").distinct()
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("user_id")) / block)
+    sized = bought.withColumn("blocks", blocks)
+    dealt = sized.select("user_id", "item_id", F.pmod(F.xxhash64("item_id"), F.col("blocks")).alias("part"))
+    others = sized.select("user_id", F.col("item_id").alias("companion_id"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("part"))
+    pairs = (
+        dealt.join(others, ["user_id", "part"])
+        .where("item_id < companion_id")
+        .groupBy("item_id", "companion_id")
+        .agg(F.count(F.lit(1)).alias("shared_buyers"))
+    )
+    directions = F.array(F.struct("item_id", "companion_id"), F.struct(F.col("companion_id").alias("item_id"), F.col("item_id").alias("companion_id")))
+    ranked = Window.partitionBy("item_id").orderBy(F.desc("shared_buyers"), "companion_id")
+    top = (
+        pairs.select("shared_buyers", F.inline(directions))
+        .withColumn("companion_rank", F.row_number().over(ranked))
+        .where(F.col("companion_rank") <= k)
+    )
+    buyers = bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("buyers"))
+    return top.join(buyers, "item_id").select(
+        "item_id", "companion_rank", "companion_id", "shared_buyers", (F.col("shared_buyers") / F.col("buyers")).alias("buyer_share")
+    )

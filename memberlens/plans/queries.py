@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audits, billing, cohorts, engagement, membership, releases, sales, sketches
+from ..operators import accounts, audits, billing, cohorts, engagement, membership, releases, revenue, sales, sketches
 from ..sources.tables import TABLES, scan_table
 
 
@@ -308,3 +308,40 @@ def item_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_member_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members lost since the month before, per registration cohort."""
     return cohorts.monthly_member_churn(_read(spark, data_dir, "member_status_daily"))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items that buyers of each item most often bought too."""
+    return sales.items_bought_together(_read(spark, data_dir, "purchase_daily"))
+
+
+# Accounts and revenue changes
+
+
+def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Membership, payments and activity to date of every account."""
+    return accounts.account_profile(
+        *(_read(spark, data_dir, t) for t in ("member_status_daily", "purchase_daily", "segment_daily", "action_daily", "spend_daily"))
+    )
+
+
+def free_to_member_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who log in without a membership, and how many go on to join."""
+    return accounts.free_to_member_conversion(_members(spark, data_dir), _read(spark, data_dir, "segment_daily"))
+
+
+def segment_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by the members' segment at the start of the month."""
+    return revenue.segment_revenue_mix(
+        _members(spark, data_dir), _read(spark, data_dir, "purchase_daily"), _read(spark, data_dir, "segment_daily")
+    )
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's revenue grows as late deliveries arrive."""
+    return revenue.revenue_restatement(_read(spark, data_dir, "member_status_daily"), _read(spark, data_dir, "purchase_daily"))
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue by how accounts moved."""
+    return revenue.monthly_revenue_bridge(_members(spark, data_dir), _read(spark, data_dir, "purchase_daily"))

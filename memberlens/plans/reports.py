@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.labels import NO_LOGIN, NO_LOGIN_ACTIVITY
-from ..operators import billing, cohorts, engagement, membership, releases
+from ..operators import billing, cohorts, engagement, membership, releases, revenue
 from ..sources.tables import scan_partition_range, scan_until_now
 
 # Delivery windows of the reports: all scans start on 2018-03-30; most end before 2018-05-31, the
@@ -221,8 +221,8 @@ def purchase_release_detail(
     purchases = scan_until_now(spark, data_dir, "purchase_daily", start, as_of)
     segments = scan_until_now(spark, data_dir, "segment_daily", start, as_of)
     member_keys = members.where(F.col("user_id").isNotNull()).select("user_id", "dt", F.col("user_id").alias("gold_user_id"))
-    enriched = releases.release_age(purchases).join(member_keys, ["user_id", "dt"], "left")
-    enriched = engagement.attach_segment(enriched, segments)
+    labels = segments.select("user_id", "dt", "user_cluster")
+    enriched = billing.left_join_users(releases.release_age(purchases), ["user_id", "dt"], member_keys, labels)
     matched = F.col("gold_user_id").isNotNull()
     return releases.bucket_release_age(
         enriched.withColumn(
@@ -245,3 +245,13 @@ def purchase_release_detail(
         "user_cluster",
         "relese_period",
     )
+
+
+def revenue_report_reconciliation(
+    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = WINDOW_END
+) -> DataFrame:
+    """The daily revenue report beside the money charged, and what repeated rows add to it."""
+    members = membership.member_days(_status(spark, data_dir, start, end), with_month=False)
+    purchases = scan_partition_range(spark, data_dir, "purchase_daily", start, end)
+    segments = scan_partition_range(spark, data_dir, "segment_daily", start, end)
+    return revenue.revenue_report_reconciliation(members, purchases, segments)

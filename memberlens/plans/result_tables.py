@@ -67,3 +67,8 @@ def monthly_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the item table."""
     return written(queries.item_catalogue(spark, data_dir), job_dir(spark, "item-catalogue"))
+
+
+def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the profile of every account."""
+    return written(queries.account_profile(spark, data_dir), job_dir(spark, "account-profile"))

@@ -48,3 +48,8 @@ def test_repeated_snapshot_rows_combine_before_the_shuffle(spark, data_root):
     assert exchanges
     for i in exchanges:
         assert "HashAggregate" in lines[i + 1], "\n".join(lines)
+
+
+@pytest.mark.parametrize("job", [queries.latest_registration, queries.lowest_segment_per_registration, reports.new_members_by_segment])
+def test_minima_and_maxima_need_no_sort(spark, data_root, job):
+    assert "SortAggregate" not in plan_text(job(spark, os.path.join(data_root, "sf0.001")))

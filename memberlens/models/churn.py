@@ -12,30 +12,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.ml.functions import vector_to_array
 
 from ..operators.membership import member_days
+from .cutoff import learned_scores, window_counts
 
 HORIZON_DAYS = 30
 OUTCOME_DAYS = 7
-WINDOWS = (7, 14, 28)
-
-
-def _window_counts(df: DataFrame, cutoff: _dt.date, prefix: str, value: str | None) -> DataFrame:
-    recent = df.where(F.col("user_id").isNotNull() & (F.col("dt") <= cutoff) & (F.col("dt") > F.date_sub(F.lit(cutoff), 28)))
-    aggs = []
-    for w in WINDOWS:
-        inside = F.col("dt") > F.date_sub(F.lit(cutoff), w)
-        aggs.append(F.count_distinct(F.when(inside, F.col("dt"))).alias(f"{prefix}_days_{w}"))
-        if value is not None:
-            aggs.append(F.coalesce(F.sum(F.when(inside, F.col(value))), F.lit(0)).alias(f"{prefix}_sum_{w}"))
-    aggs.append(F.max("dt").alias(f"{prefix}_last"))
-    return recent.groupBy("user_id").agg(*aggs)
 
 
 def churn_features(
@@ -48,11 +32,11 @@ def churn_features(
         .agg(F.max("register_dt").alias("register_dt"))
         .withColumn("tenure_days", F.coalesce(F.datediff(F.lit(cutoff), "register_dt"), F.lit(0)).cast("double"))
     )
-    member_history = _window_counts(members, cutoff, "member", None)
-    logins = _window_counts(segments, cutoff, "login", None)
-    acts = _window_counts(actions, cutoff, "act", "action_count")
-    money = _window_counts(spend, cutoff, "spend", "spend")
-    buys = _window_counts(purchases, cutoff, "buy", "payment_amount")
+    member_history = window_counts(members, cutoff, "member")
+    logins = window_counts(segments, cutoff, "login")
+    acts = window_counts(actions, cutoff, "act", "action_count")
+    money = window_counts(spend, cutoff, "spend", "spend")
+    buys = window_counts(purchases, cutoff, "buy", "payment_amount")
     feats = base
     for part in (member_history, logins, acts, money, buys):
         feats = feats.join(part, "user_id", "left")
@@ -62,10 +46,6 @@ def churn_features(
     return feats.na.fill(0)
 
 
-def feature_columns(features: DataFrame) -> list[str]:
-    return [c for c in features.columns if c != "user_id" and c != "label"]
-
-
 def left_within(members: DataFrame, cutoff: _dt.date) -> DataFrame:
     """Label 1 for members with no member row in the 7 days ending ``cutoff + 30``."""
     end = F.date_add(F.lit(cutoff), HORIZON_DAYS)
@@ -89,16 +69,7 @@ def churn_scores(status: DataFrame, segments: DataFrame, actions: DataFrame, spe
     train = train.join(left_within(members, train_cutoff), "user_id", "left").withColumn(
         "label", F.when(F.col("stayed").isNull(), 1.0).otherwise(0.0)
     ).drop("stayed")
-    cols = feature_columns(train)
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=cols, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
-        ]
-    ).fit(train)
-    score = churn_features(members, *inputs, cutoff)
-    return model.transform(score).select("user_id", vector_to_array("probability")[1].alias("score"))
+    return learned_scores(train, churn_features(members, *inputs, cutoff))
 
 
 def churn_outcome(status: DataFrame) -> DataFrame:

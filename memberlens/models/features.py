@@ -22,30 +22,42 @@ def monthly_activity(actions: DataFrame, spend: DataFrame) -> DataFrame:
     """Per ``(user_id, month)``: action counts by type, rows, active days, spend and coin spend.
 
     Shares of active days are taken over the days of the calendar month. Every value comes from
-    the account's own rows of that month.
+    the account's own rows of that month. Rows are summed by day first, so no row is copied for a
+    distinct count.
     """
+    day = F.dayofmonth("dt")
+    place = F.array_position(F.array(*map(F.lit, ACTION_TYPES)), F.col("action_type"))  # 0 for other types
+    sums = [f"n_{t}" for t in ACTION_TYPES] + ["action_rows", "actions"]
     acts = (
         actions.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", month_start("dt").alias("month"))
+        .withColumn("place", F.coalesce(place, F.lit(0)))
+        .groupBy("user_id", "dt")
         .agg(
             *_type_sums(),
             F.count(F.lit(1)).alias("action_rows"),
-            F.count_distinct("dt").alias("active_days"),
             F.coalesce(F.sum("action_count"), F.lit(0)).alias("actions"),
-            F.count_distinct("action_type").alias("action_types"),
-            F.count_distinct(F.when(F.dayofmonth("dt") <= 15, F.col("dt"))).alias("early_days"),
-            F.count_distinct(F.when(F.dayofmonth("dt") > 15, F.col("dt"))).alias("late_days"),
-            F.max(F.dayofmonth("dt")).alias("last_active_day"),
-            F.min(F.dayofmonth("dt")).alias("first_active_day"),
+            F.bit_or(F.expr("1L << CAST(place AS INT)")).alias("types"),
+        )
+        .groupBy("user_id", month_start("dt").alias("month"))
+        .agg(
+            *[F.sum(c).alias(c) for c in sums],
+            F.count(F.lit(1)).alias("active_days"),
+            F.bit_count(F.bit_or("types")).alias("action_types"),
+            F.count_if(day <= 15).alias("early_days"),
+            F.count_if(day > 15).alias("late_days"),
+            F.max(day).alias("last_active_day"),
+            F.min(day).alias("first_active_day"),
         )
     )
     money = (
         spend.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "dt")
+        .agg(F.sum("spend").alias("spend"), F.sum("spend_coin").alias("spend_coin"))
         .groupBy("user_id", month_start("dt").alias("month"))
         .agg(
             F.coalesce(F.sum("spend"), F.lit(0)).alias("spend"),
             F.coalesce(F.sum("spend_coin"), F.lit(0)).alias("spend_coin"),
-            F.count_distinct("dt").alias("spend_days"),
+            F.count(F.lit(1)).alias("spend_days"),
         )
     )
     days = F.dayofmonth(F.last_day("month"))

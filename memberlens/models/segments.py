@@ -56,10 +56,13 @@ def segment_predictions(segments: DataFrame, actions: DataFrame, spend: DataFram
             StringIndexer(inputCol="target", outputCol="label", handleInvalid="keep"),
             VectorAssembler(inputCols=cols, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.001, tol=1e-7),
         ]
     )
-    model = pipeline.fit(data.where(~is_held_out()))
+    # Rows in a fixed order and a tight tolerance: equal accounts give an equal model in every run.
+    train = data.where(~is_held_out()).sortWithinPartitions("user_id", "month").persist()
+    model = pipeline.fit(train)
+    train.unpersist()
     labels = model.stages[0].labels
     scored = model.transform(data.where(is_held_out()))
     return IndexToString(inputCol="prediction", outputCol="predicted_cluster", labels=labels).transform(scored).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..models import churn, clustering, forecast, lifetime, segments
+from ..models import churn, clustering, forecast, joining, lifetime, segments
 from ..session import job_dir
 from ..sources.tables import scan_table
 
@@ -31,6 +31,12 @@ def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, scores, "churn-scores")
 
 
+def join_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of active accounts that were never members, written as the scores table."""
+    names = ("member_status_daily", "segment_daily", "action_daily", "spend_daily", "purchase_daily")
+    return _written(spark, joining.joining_scores(*(_t(spark, data_dir, name) for name in names)), "joining-scores")
+
+
 def segment_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted segments of the held-out accounts, written as the predictions table."""
     preds = segments.segment_predictions(

@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from memberlens.models import churn, clustering, forecast, lifetime, segments
+from memberlens.models import churn, clustering, forecast, joining, lifetime, segments
 from memberlens.operators import billing, membership
 from memberlens.sources.tables import scan_table
 
@@ -44,6 +44,24 @@ def test_churn_features_ignore_rows_after_cutoff(spark, tables):
     assert full.exceptAll(cut).count() == 0 and cut.exceptAll(full).count() == 0
 
 
+def test_joining_scores_rank_joiners_higher(spark, tables):
+    names = ("member_status_daily", "segment_daily", "action_daily", "spend_daily", "purchase_daily")
+    last = tables["member_status_daily"].agg(F.max("dt")).first()[0]
+    cutoff = last - dt.timedelta(days=joining.HORIZON_DAYS)
+    scores = joining.joining_scores(*(tables[n] for n in names)).cache()
+    first = joining.first_member_days(tables["member_status_daily"])
+    known = tables["action_daily"].where((F.col("dt") <= cutoff) & F.col("user_id").isNotNull()).select("user_id").distinct()
+    outcome = known.join(first, "user_id", "left").where(F.col("member_from").isNull() | (F.col("member_from") > cutoff))
+    judged = scores.join(outcome.withColumn("label", F.col("member_from").isNotNull().cast("double")), "user_id")
+    assert judged.count() == scores.count() == outcome.count() > 0
+    assert BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(judged) >= 0.8
+    # Later rows change nothing but the last day, which is kept here.
+    later = F.col("dt") > cutoff
+    trimmed = [tables[n].where(~later | (F.col("dt") == last) if n == "member_status_daily" else ~later) for n in names]
+    again = joining.joining_scores(*trimmed).withColumnRenamed("score", "other")
+    assert scores.join(again, "user_id").where("abs(score - other) < 1e-6").count() == scores.count()
+
+
 def test_segment_model_scores_only_held_out_accounts(spark, tables):
     t = tables
     preds = segments.segment_predictions(t["segment_daily"], t["action_daily"], t["spend_daily"]).cache()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import operator
+from collections import Counter
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -36,8 +37,7 @@ def features(text: str) -> list[float]:
         return [0.0] * len(FEATURES)
     n, chars = len(words), len(text)
     lines = [line for line in text.split("\n") if line]
-    distinct = len(set(words))
-    inner = words[:: max(1, n // 64)]  # for the commonest word only
+    counts = Counter(words)
     return [
         math.log(n),
         min(40.0, (chars - n) / n),
@@ -48,8 +48,8 @@ def features(text: str) -> list[float]:
         text.count(".") / n,
         sum(map(text.count, "0123456789")) / n,
         sum(map(operator.eq, words, words[1:])) / n,
-        distinct / n,
-        max(map(inner.count, set(inner))) / len(inner),
+        len(counts) / n,
+        max(counts.values()) / n,
         math.log(n / max(1, len(lines))),
         1 - len(set(lines)) / max(1, len(lines)),
     ]

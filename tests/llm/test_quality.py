@@ -18,6 +18,12 @@ def test_held_out_documents_are_told_apart(spark):
     assert len(rows) > 1000 and right[bad].mean() > 0.95 and right[~bad].mean() > 0.98, (right[bad].mean(), right[~bad].mean())
 
 
+def test_the_commonest_word_is_counted_in_the_whole_text():
+    table = "\n".join(" ".join(["same", *(f"field{row}x{i}" for i in range(9))]) for row in range(64))
+    found = dict(zip(FEATURES, features(table)))
+    assert found["top_word"] == 0.1 and found["distinct"] == (1 + 64 * 9) / 640
+
+
 def test_pairs_explain_what_single_features_cannot():
     rng = np.random.default_rng(1)
     x = rng.random((4000, 3))

@@ -3,7 +3,7 @@
 The standard library's parser streams events into lines, one per block element. Each line's
 text-to-tag ratio is smoothed with a Gaussian window, and lines above one standard deviation
 are content. The element that holds the content gives the article; blocks that a page marks as
-menus, adverts, comments and the like are left out of it.
+menus, adverts, comments and the like are left out of it, unless they hold the content themselves.
 """
 
 from __future__ import annotations
@@ -30,32 +30,50 @@ LEFT_OUT = set(
 )
 ARTICLES = {"article", "main"}
 CONTAINERS = ARTICLES | {"body", "div", "section", "td"}
+COMMENTS = set("comment comments disqus replies".split())
 #: Words in class, id or role that mark a block as something other than the article.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus"
-    r"|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|replies|search"
-    r"|share|sharing|sidebar|signup|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
+MARKS = COMMENTS | set(
+    "ad ads adsense advert adverts advertisement advertisements advertising advertorial banner breadcrumb breadcrumbs"
+    " complementary contentinfo consent cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter"
+    " notice popup promo promoted related search share sharing sidebar signup social sponsor sponsored sponsors subscribe"
+    " toolbar widget".split()
+)
+#: Words that only say where or what part a block is; with any other word, a name such as has-sidebar marks nothing.
+PLACES = {""} | set(
+    "area article articles author bar block body bottom box button buttons container content count entry form global"
+    " google header icons inner item items left link links list main mobile outer page policy post posts primary right"
+    " secondary section site sticky text title top wrap wrapper".split()
 )
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
+def says(names: str, marks: set[str]) -> bool:
+    """Whether one of the names is made of ``marks``, alone or with words for places."""
+    for name in names.lower().split():
+        words = set(re.split(r"[\d_-]+", name))
+        if name == "site-header" or not words.isdisjoint(marks) and words <= MARKS | PLACES:
+            return True
+    return False
+
+
 class PageLines(HTMLParser):
-    """Collects lines of text with their tag counts, their containers and whether they are left out."""
+    """Collects lines of text with their tag counts, containers, whether they are left out, and marked elements around them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, element number, left out
+        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []  # tag, element number, left out, marked elements
         self.elements = 0
         self.kinds: dict[int, str] = {}
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.titled: set[int] = set()  # marked elements with a main heading
+        self.lines: list[tuple[str, int, tuple[int, ...], bool, tuple[int, ...]]] = []
         self.text: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text or self.tags:
-            inside = tuple(number for tag, number, _ in self.open if tag in CONTAINERS)
-            self.lines.append((text, self.tags, inside, bool(self.open and self.open[-1][2])))
+            inside = tuple(number for tag, number, *_ in self.open if tag in CONTAINERS)
+            self.lines.append((text, self.tags, inside, *(self.open[-1][2:] if self.open else (False, ()))))
         self.text, self.tags = [], 0
 
     def leave(self, at: int) -> None:
@@ -69,32 +87,38 @@ class PageLines(HTMLParser):
             self.tags += 1
             if tag in ("br", "hr"):
                 self.text.append(" ")
-            if tag in VOID or not self.marked(tag, attrs):
+            if tag in VOID or not (self.hidden(tag, attrs) or self.marked(tag, attrs)):
                 return
         else:
             self.end_line()
             self.tags = 1
         self.elements += 1
         self.kinds[self.elements] = tag
-        left_out = bool(self.open and self.open[-1][2]) or tag in LEFT_OUT or self.marked(tag, attrs)
-        if tag == "header" and not any(t in ARTICLES for t, _, _ in self.open):
+        left_out, marks = self.open[-1][2:] if self.open else (False, ())
+        left_out = left_out or tag in LEFT_OUT or self.hidden(tag, attrs)
+        if self.marked(tag, attrs):
+            marks = (*marks, self.elements)
+        if tag == "h1":
+            self.titled.update(marks)
+        if tag == "header" and not any(t in ARTICLES for t, *_ in self.open):
             left_out = True
         if tag in INLINE:
             self.end_line()
-        self.open.append((tag, self.elements, left_out))
+        self.open.append((tag, self.elements, left_out, marks))
 
-    def marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether attributes say that an element isn't part of the article or isn't shown."""
+    def hidden(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether attributes say that an element isn't shown."""
         if not attrs or tag in ("html", "body", "main"):
             return False
         has = dict(attrs)
-        names = " ".join(has.get(k) or "" for k in ("class", "id", "role")).lower()
-        return (
-            "hidden" in has
-            or has.get("aria-hidden") == "true"
-            or bool(names.strip() and MARKS.search(names))
-            or bool(HIDDEN.search(has.get("style") or ""))
-        )
+        return "hidden" in has or has.get("aria-hidden") == "true" or bool(HIDDEN.search(has.get("style") or ""))
+
+    def marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an element's names say that it isn't part of the article; an article element can only be a comment."""
+        if not attrs or tag in ("html", "body", "main"):
+            return False
+        names = " ".join(value for key, value in attrs if value and key in ("class", "id", "role"))
+        return bool(names) and says(names, COMMENTS if tag == "article" else MARKS)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -126,36 +150,50 @@ def content_lines(lengths: np.ndarray, tags: np.ndarray, width: int = 2) -> np.n
     return chosen if chosen.any() else lengths > 0
 
 
+def set_aside(page: PageLines, dense: np.ndarray) -> set[int]:
+    """The marked elements that aren't the article.
+
+    One with at least half of the dense text is the article or its wrapper if it has the main
+    heading, or if under a tenth of that text stands outside of marked elements.
+    """
+    shown = [(len(text), marks) for (text, _, _, left_out, marks), is_content in zip(page.lines, dense) if is_content and not left_out]
+    total, unmarked = sum(n for n, _ in shown), sum(n for n, marks in shown if not marks)
+    held: Counter[int] = Counter()
+    for n, marks in shown:
+        for number in marks:
+            held[number] += n
+    wrappers = {number for number, n in held.items() if 2 * n >= total and (number in page.titled or 10 * unmarked < total)}
+    return {number for *_, marks in page.lines for number in marks} - wrappers
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, white space collapsed, joined by one space."""
     page = PageLines()
     page.feed(html)
     page.close()
     page.end_line()
-    kept = [line for line in page.lines if not line[3]]
-    if not any(text for text, *_ in kept):
-        return ""
     lengths = np.array([len(text) for text, *_ in page.lines], dtype=float)
+    if not lengths.any():
+        return ""
     dense = content_lines(lengths, np.array([tags for _, tags, *_ in page.lines]))
+    aside = set_aside(page, dense)
+    kept = [
+        (text, inside, is_content) for (text, _, inside, left_out, marks), is_content in zip(page.lines, dense)
+        if text and not left_out and aside.isdisjoint(marks)
+    ]
     weight: Counter[int] = Counter()
     total = 0
-    for (text, _, inside, left_out), is_content in zip(page.lines, dense):
-        if is_content and not left_out:
-            total += len(text)
-            for number in inside:
-                weight[number] += len(text)
-    if not total:
-        for text, _, inside, _ in kept:
-            total += len(text)
-            for number in inside:
-                weight[number] += len(text)
+    for text, inside, _ in [line for line in kept if line[2]] or kept:
+        total += len(text)
+        for number in inside:
+            weight[number] += len(text)
     # Of the elements with most of the content, the outermost article, or else the innermost container.
     holding = [number for number, w in weight.items() if 2 * w >= total]
     articles = [number for number in holding if page.kinds[number] in ARTICLES]
     region = min((n for n in articles if page.kinds[n] == "article"), default=min(articles, default=None))
     if region is None:
         region = max((number for number, w in weight.items() if w >= 0.9 * total), default=None)
-    return " ".join(text for text, _, inside, _ in kept if text and (region is None or region in inside))
+    return " ".join(text for text, inside, _ in kept if (region is None or region in inside))
 
 
 def extract_text(df: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -25,6 +25,19 @@ def test_only_the_article_is_left(page):
     assert main_text(page) == "Head " + TEXT
 
 
+@pytest.mark.parametrize("names", ["post has-sidebar", "content with-sidebar", "post comments-open", "category-social entry", "widget", "sidebar-right"])
+def test_names_of_the_article_or_its_wrapper_do_not_lose_it(names):
+    comments = "<div class='comment-list'><p>A reader wrote this rather long comment, which isn't the article.</p></div>"
+    for tag in ("article", "div"):
+        assert main_text(f"<body><{tag} class='{names}'><h1>Head</h1>{BODY}{comments}</{tag}><div class='main-menu'>{MENU}</div>") == "Head " + TEXT
+    assert main_text(f"<body><div class='{names}'><div><h1>Head</h1>{BODY}</div></div>") == "Head " + TEXT
+
+
+def test_long_comments_are_not_the_article():
+    comments = "<article class='comment'><p>" + "A reader wrote this. " * 30 + "</p></article>"
+    assert main_text(f"<body><div><h1>Head</h1>{BODY}</div><div id='comments'>{comments * 2}</div>") == "Head " + TEXT
+
+
 def test_broken_and_empty_pages():
     assert main_text("<article><h1>A\n  title</h1><p><b>Never closed<br>line</article><footer>x</footer>") == "A title Never closed line"
     assert main_text("just text") == "just text"

@@ -2,8 +2,9 @@
 
 The standard library's parser streams events into lines, one per block element. Each line's
 text-to-tag ratio is smoothed with a Gaussian window, and lines above one standard deviation
-are content. The element that holds the content gives the article; blocks that a page marks as
-menus, adverts, comments and the like are left out of it, unless they hold the content themselves.
+are content. The article element that holds the content gives the text; a page without one gives all its
+text but lines of mere links outside of the content's container. Blocks that a page marks as menus,
+adverts, comments and the like are left out, unless they hold the content themselves.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from memberlens.llm.rows import add_columns
 
+LETTER = re.compile(r"[^\W_]")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp"
@@ -26,7 +28,7 @@ INLINE = set(
 IN_HEAD = set("base link meta noscript script style template title".split())
 LEFT_OUT = set(
     "aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg"
-    " template textarea video".split()
+    " template textarea title video".split()
 )
 ARTICLES = {"article", "main"}
 CONTAINERS = ARTICLES | {"body", "div", "section", "td"}
@@ -57,7 +59,7 @@ def says(names: str, marks: set[str]) -> bool:
 
 
 class PageLines(HTMLParser):
-    """Collects lines of text with their tag counts, containers, whether they are left out, and marked elements around them."""
+    """Collects lines of text with their tag counts and containers, whether they are only links or left out, and marked elements around them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -65,19 +67,22 @@ class PageLines(HTMLParser):
         self.elements = 0
         self.kinds: dict[int, str] = {}
         self.titled: set[int] = set()  # marked elements with a main heading
-        self.lines: list[tuple[str, int, tuple[int, ...], bool, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], bool, bool, tuple[int, ...]]] = []
         self.text: list[str] = []
         self.tags = 0
+        self.in_link = False
+        self.only_links = True  # no words of the line stand outside of links
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text or self.tags:
             inside = tuple(number for tag, number, *_ in self.open if tag in CONTAINERS)
-            self.lines.append((text, self.tags, inside, *(self.open[-1][2:] if self.open else (False, ()))))
-        self.text, self.tags = [], 0
+            self.lines.append((text, self.tags, inside, self.only_links, *(self.open[-1][2:] if self.open else (False, ()))))
+        self.text, self.tags, self.only_links = [], 0, True
 
     def leave(self, at: int) -> None:
         self.end_line()
+        self.in_link = False  # also after a link that was never closed
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -85,6 +90,7 @@ class PageLines(HTMLParser):
             self.leave(len(self.open) - 1)
         if tag in INLINE or tag in VOID:
             self.tags += 1
+            self.in_link = self.in_link or tag == "a"
             if tag in ("br", "hr"):
                 self.text.append(" ")
             if tag in VOID or not (self.hidden(tag, attrs) or self.marked(tag, attrs)):
@@ -126,6 +132,8 @@ class PageLines(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.in_link = False
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 self.tags += 1
@@ -138,6 +146,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2] and self.open[-1][0] in ("script", "style")):
             self.text.append(data)
+            if self.only_links and (not self.in_link or self.open and self.open[-1][0] == "h1") and LETTER.search(data):
+                self.only_links = False
 
 
 def content_lines(lengths: np.ndarray, tags: np.ndarray, width: int = 2) -> np.ndarray:
@@ -156,7 +166,7 @@ def set_aside(page: PageLines, dense: np.ndarray) -> set[int]:
     One with at least half of the dense text is the article or its wrapper if it has the main
     heading, or if under a tenth of that text stands outside of marked elements.
     """
-    shown = [(len(text), marks) for (text, _, _, left_out, marks), is_content in zip(page.lines, dense) if is_content and not left_out]
+    shown = [(len(text), marks) for (text, *_, left_out, marks), is_content in zip(page.lines, dense) if is_content and not left_out]
     total, unmarked = sum(n for n, _ in shown), sum(n for n, marks in shown if not marks)
     held: Counter[int] = Counter()
     for n, marks in shown:
@@ -178,22 +188,23 @@ def main_text(html: str) -> str:
     dense = content_lines(lengths, np.array([tags for _, tags, *_ in page.lines]))
     aside = set_aside(page, dense)
     kept = [
-        (text, inside, is_content) for (text, _, inside, left_out, marks), is_content in zip(page.lines, dense)
+        (text, inside, only_links, is_content) for (text, _, inside, only_links, left_out, marks), is_content in zip(page.lines, dense)
         if text and not left_out and aside.isdisjoint(marks)
     ]
     weight: Counter[int] = Counter()
     total = 0
-    for text, inside, _ in [line for line in kept if line[2]] or kept:
+    for text, inside, *_ in [line for line in kept if line[3]] or kept:
         total += len(text)
         for number in inside:
             weight[number] += len(text)
-    # Of the elements with most of the content, the outermost article, or else the innermost container.
-    holding = [number for number, w in weight.items() if 2 * w >= total]
-    articles = [number for number in holding if page.kinds[number] in ARTICLES]
+    # Of the elements with most of the content, the outermost article.
+    articles = [number for number, w in weight.items() if 2 * w >= total and page.kinds[number] in ARTICLES]
     region = min((n for n in articles if page.kinds[n] == "article"), default=min(articles, default=None))
-    if region is None:
-        region = max((number for number, w in weight.items() if w >= 0.9 * total), default=None)
-    return " ".join(text for text, inside, _ in kept if (region is None or region in inside))
+    if region is not None:
+        return " ".join(text for text, inside, *_ in kept if region in inside)
+    # Without one, titles, leads and short sections can stand outside of the body's container, but so can menus.
+    body = max((number for number, w in weight.items() if w >= 0.9 * total), default=None)
+    return " ".join(text for text, inside, only_links, _ in kept if body is None or body in inside or not only_links)
 
 
 def extract_text(df: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -33,6 +33,12 @@ def test_names_of_the_article_or_its_wrapper_do_not_lose_it(names):
     assert main_text(f"<body><div class='{names}'><div><h1>Head</h1>{BODY}</div></div>") == "Head " + TEXT
 
 
+def test_parts_in_containers_of_their_own_are_kept():
+    top = "<div><h1><a href='/'>Title</a></h1><p>Lead by <a href='/x'>X</a></p></div>"
+    page = f"<body><div>{MENU}</div>{top}<div>{BODY * 3}</div><div><h2>Note</h2><p>A short one.</p></div><div><a href='/a'>Home</a> | <a href='/b'>News</a></div>"
+    assert main_text(page) == " ".join(["Title Lead by X", TEXT, TEXT, TEXT, "Note A short one."])
+
+
 def test_long_comments_are_not_the_article():
     comments = "<article class='comment'><p>" + "A reader wrote this. " * 30 + "</p></article>"
     assert main_text(f"<body><div><h1>Head</h1>{BODY}</div><div id='comments'>{comments * 2}</div>") == "Head " + TEXT

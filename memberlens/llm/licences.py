@@ -1,8 +1,9 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
-Lines are classified by a sparse logistic regression over runs of one to three words, with a class for
+Sentences are classified by a sparse logistic regression over runs of one to three words, with a class for
 text that is no licence. Its probabilities are calibrated on lines held back from training. A
-prediction counts only if at least half of the line's word pairs stand in one notice of that family.
+prediction counts only if at least half of the word pairs stand in the notices of that family. In a
+sentence that says more than its notice, the stretches that share their wording with notices are classified.
 """
 
 from __future__ import annotations
@@ -42,11 +43,14 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "You should have received a copy of the GNU General Public License along with this program. If not, see https://www.gnu.org/licenses/.",
+        "See the GNU General Public License for more details.",
         "Released under the GPL. Licensed under the GPLv2 or later. SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "lgpl": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
-        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU Lesser General Public License along with this library.",
+        "See the GNU Lesser General Public License for more details.",
         "Licensed under the LGPL. SPDX-License-Identifier: LGPL-2.1-or-later",
     ],
     "mpl-2.0": [
@@ -96,7 +100,16 @@ El público general no tiene permiso para entrar en la obra.""".split("\n")
 UNKNOWN = "unknown"
 FAMILIES = [*NOTICES, UNKNOWN]
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
-MIN_SHARE = 0.5  # of a line's word pairs that stand in one notice
+SENTENCE = re.compile(r"(?<=[.!?])[\"')\]]*\s+")
+#: How a notice within a longer sentence names its licence, in lower-case words.
+GRANT = re.compile(
+    r"\b(?:under|terms of|subject to) (?:[\w.]+ ){0,6}?(?:apache (?:license|software|version|2)|mit license|bsd|gnu|l?gpl|mpl|mozilla public|cc by|cc0|creative commons)"
+    r"|\b(?:in|into|to) the public domain\b|\ball rights reserved\b|\bspdx license identifier\b"
+)
+#: Words of which GRANT needs one; quick to look up.
+NAMES = frozenset("apache license bsd gnu gpl gplv2 gplv3 lgpl lgplv2.1 lgplv3 mpl mozilla cc cc0 commons domain reserved spdx".split())
+MIN_SHARE = 0.5  # of the word pairs that stand in notices of the family
+GAPS = 0, 2  # word pairs of other wording within a stretch: none, or as many as one changed word makes
 MIN_PROBABILITY = 0.5
 
 
@@ -116,7 +129,8 @@ class LicenceModel:
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
-    notice_pairs: list[tuple[str, frozenset[tuple[str, str]]]]
+    notice_pairs: dict[str, frozenset[tuple[str, str]]]
+    all_pairs: frozenset[tuple[str, str]]
 
     def keys(self, codes: np.ndarray) -> np.ndarray:
         """Numbers of the runs of one, two and three known words."""
@@ -132,8 +146,33 @@ class LicenceModel:
         return [f for f in found if f is not None]
 
     def classify(self, line: str) -> tuple[str, float]:
-        """Family and calibrated probability of a line; unknown unless a notice confirms it."""
-        words = WORD.findall(line.lower())
+        """Family and calibrated probability of a line; unknown unless the family's notices confirm it."""
+        return self.classify_words(WORD.findall(line.lower()))
+
+    def within(self, words: list[str]) -> list[tuple[str, float]]:
+        """Results for the parts of a sentence that share their wording with notices and name a licence."""
+        if NAMES.isdisjoint(words) or not GRANT.search(" ".join(words)):
+            return []
+        known = [i for i, pair in enumerate(zip(words, words[1:])) if pair in self.all_pairs]
+        for gap in GAPS:
+            starts = [k for k, i in enumerate(known) if k == 0 or i - known[k - 1] > gap + 1]
+            parts = [words[known[a] : known[b - 1] + 2] for a, b in zip(starts, [*starts[1:], len(known)])]
+            found = [f for f in (self.classify_words(part) for part in parts if GRANT.search(" ".join(part))) if f[0] != UNKNOWN]
+            if found:
+                return found
+        return []
+
+    def notices(self, paragraph: str) -> dict[str, float]:
+        """The families of the notices anywhere in a paragraph, with the highest probability of each."""
+        found: dict[str, float] = {}
+        for sentence in SENTENCE.split(paragraph):
+            words = WORD.findall(sentence.lower())
+            whole = self.classify_words(words)
+            for family, chance in self.within(words) if whole[0] == UNKNOWN else [whole]:
+                found[family] = max(chance, found.get(family, 0.0))
+        return found
+
+    def classify_words(self, words: list[str]) -> tuple[str, float]:
         if len(words) < 2 or 2 * sum(map(self.words.__contains__, words)) < len(words):
             return UNKNOWN, 1.0  # no notice could confirm a line most of whose words are in none
         codes = np.fromiter((self.words.get(w, 0) for w in words), dtype=np.int64, count=len(words))
@@ -143,7 +182,7 @@ class LicenceModel:
         chances /= chances.sum()
         best = int(chances.argmax())
         pairs = set(zip(words, words[1:]))
-        confirmed = any(len(pairs & own) >= MIN_SHARE * len(pairs) for family, own in self.notice_pairs if family == FAMILIES[best])
+        confirmed = len(pairs & self.notice_pairs.get(FAMILIES[best], frozenset())) >= MIN_SHARE * len(pairs)
         if FAMILIES[best] == UNKNOWN or chances[best] < MIN_PROBABILITY or not confirmed:
             return UNKNOWN, float(chances[-1])
         return FAMILIES[best], float(chances[best])
@@ -158,8 +197,8 @@ def train(others: list[str] = OTHERS, rounds: int = 400) -> LicenceModel:
     lines += [(p, len(FAMILIES) - 1) for line in others for p in pieces_of(line)]
     split = [WORD.findall(line.lower()) for line, _ in lines]
     words = {w: i + 1 for i, w in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-    pairs = [(family, frozenset(p for t in [WORD.findall(n.lower())] for p in zip(t, t[1:]))) for family, notices in NOTICES.items() for n in notices]
-    model = LicenceModel(words, {}, np.zeros((0, 0)), np.zeros(len(FAMILIES)), 1.0, pairs)
+    pairs = {family: frozenset(p for n in notices for t in [WORD.findall(n.lower())] for p in zip(t, t[1:])) for family, notices in NOTICES.items()}
+    model = LicenceModel(words, {}, np.zeros((0, 0)), np.zeros(len(FAMILIES)), 1.0, pairs, frozenset().union(*pairs.values()))
     keys = [set(model.keys(np.array([words[w] for w in t], dtype=np.int64)).tolist()) - {0} if t else set() for t in split]
     model.runs = {k: i for i, k in enumerate(dict.fromkeys(chain.from_iterable(keys)))}
     x = np.zeros((len(lines), len(model.runs)), dtype=np.float32)
@@ -193,7 +232,7 @@ def scan_licences(df: DataFrame, text_col: str = "text", model: LicenceModel | N
     """``df`` with licence, licences, n_notices and confidence of each whole text.
 
     licences lists the families found, in alphabetical order; licence is the surest one, and
-    confidence its probability. All are null or empty for texts without a notice, null ones included.
+    confidence its probability. n_notices counts each family once per line. All are null or empty for texts without a notice, null ones included.
     """
     model = model or train()
     fields = [
@@ -202,7 +241,7 @@ def scan_licences(df: DataFrame, text_col: str = "text", model: LicenceModel | N
     ]
 
     def scan(text: str) -> tuple[str | None, list[str], int, float | None]:
-        found = [f for f in map(model.classify, text.split("\n")) if f[0] != UNKNOWN]
+        found = [f for paragraph in text.split("\n") for f in model.notices(paragraph).items()]
         if not found:
             return None, [], 0, None
         family, chance = max(found, key=lambda f: (f[1], f[0]))

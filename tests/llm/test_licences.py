@@ -4,6 +4,20 @@ import pytest
 
 from memberlens.llm.licences import NOTICES, OTHERS, UNKNOWN, scan_licences, train
 
+#: The whole licence on one line.
+MIT = (
+    'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and '
+    'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+    'without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell '
+    'copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the '
+    'following conditions: The above copyright notice and this permission notice shall be included in all '
+    'copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY '
+    'KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A '
+    'PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR '
+    'ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, '
+    'OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.'
+)
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -27,6 +41,22 @@ def test_notices_and_variants_are_told_apart(model):
         assert model.classify(line)[0] == UNKNOWN, line
 
 
+def test_notices_within_paragraphs(model):
+    parser = "The parser reads each file once and keeps the order of its rows"
+    for paragraph, families in [
+        (f"{parser}. Released under the MIT License.", {"mit"}),
+        (f"{parser} and is released under the MIT License, so that anyone can build on it.", {"mit"}),
+        (f"{parser}; the code is under the MIT License and the long manual that comes with it is under CC BY 4.0, as agreed.", {"mit", "cc-by"}),
+        ("Copyright 2019 by the harbour museum and its friends in the city, all rights reserved, printed in Leeds.", {"proprietary"}),
+        (" ".join(NOTICES["apache-2.0"][1:4]), {"apache-2.0"}),
+        (" ".join(NOTICES["lgpl"][1:4]), {"lgpl"}),
+        (MIT, {"mit"}),
+        (f"{parser}. Many people think that the MIT License is shorter than others, which is true.", set()),
+        (" ".join(OTHERS), set()),
+    ]:
+        assert set(model.notices(paragraph)) == families, paragraph
+
+
 def test_documents_with_notices(spark, model):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     lines = {

@@ -30,7 +30,8 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: A run without white space, quotes and brackets that has a digit or an at sign; punctuation behind it is left.
 EDGE = r"\s\"'<>()\[\]{},;|"
 MENTION = rf"(?<![^{EDGE}])[^{EDGE}0-9@]*+[0-9@](?:[^{EDGE}]*[\p{{L}}0-9])?"
-MIN_SEEDS, MIN_SHARE, ROUNDS = 4, 0.7, 3
+MIN_SEEDS, MIN_SHARE = 4, 0.7
+MAX_ROUNDS = 200  # far more than chains of patterns and identifiers are long
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -95,7 +96,7 @@ def discover(found: DataFrame) -> DataFrame:
     """(_id, start, kind, end) of identifiers that only trusted patterns give away.
 
     ``found`` has _id, base and mentions. Works on the graph of distinct (pattern, identifier)
-    pairs, which is scored with joins and sums for a fixed number of rounds.
+    pairs, which is scored with joins and sums until a round finds no further identifier.
     """
     seed = F.get(F.filter("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start"))), F.lit(0))
     places = (
@@ -110,15 +111,18 @@ def discover(found: DataFrame) -> DataFrame:
     edges = written(
         places.select(F.explode("patterns").alias("pattern"), "hit", "kind").groupBy("pattern", "hit").agg(F.min("kind").alias("kind")), "patterns"
     )
-    known = None
-    for _ in range(ROUNDS):
-        labelled = edges if known is None else edges.join(known, "hit", "left").withColumn("kind", F.coalesce("kind", "learnt")).drop("learnt")
+    for _ in range(MAX_ROUNDS):
         counts = [F.count_if(F.col("kind") == k).alias(f"n{k}") for k in range(len(KINDS))]
-        scored = labelled.groupBy("pattern").agg(F.count("*").alias("n"), *counts)
+        scored = edges.groupBy("pattern").agg(F.count("*").alias("n"), *counts)
         best = F.greatest(*[F.struct(F.col(f"n{k}").alias("seeds"), F.lit(k).alias("learnt")) for k in range(len(KINDS))])
         trusted = scored.withColumn("best", best).filter((F.col("best.seeds") >= MIN_SEEDS) & (F.col("best.seeds") >= MIN_SHARE * F.col("n")))
         trusted = written(trusted.select("pattern", "best.learnt"), "trusted-patterns")
         known = written(edges.filter("kind IS NULL").join(trusted, "pattern").groupBy("hit").agg(F.min("learnt").alias("learnt")), "identifiers")
+        if known.isEmpty():
+            break
+        edges = written(edges.join(known, "hit", "left").select("pattern", "hit", F.coalesce("kind", "learnt").alias("kind")), "patterns")
+    else:
+        raise RuntimeError(f"identifiers were still being found after {MAX_ROUNDS} rounds")
     fresh = places.filter("kind IS NULL").select("_id", "start", "end", "hit", F.explode("patterns").alias("pattern"))
     return fresh.join(trusted, "pattern").groupBy("_id", "start", "end").agg(F.min("learnt").alias("kind")).select("_id", "start", "kind", "end")
 

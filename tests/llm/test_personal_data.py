@@ -55,3 +55,16 @@ def test_words_before_seeds_give_away_other_identifiers(spark):
     assert {r.text for r in clean.filter("doc_id < 900").collect()} == {"He paid by card no <CARD> today"}
     assert [r.text for r in clean.filter("doc_id >= 900 AND doc_id < 902").orderBy("doc_id").collect()][0] == "Paid by card no <CARD>."
     assert find_spans(df.limit(0)).collect() == []
+
+
+def test_identifiers_are_found_over_long_chains(spark):
+    # Made-up numbers: behind each word, seven in ten stand behind the word before it too.
+    numbers = range(4000000000000000, 4000000000003000)
+    known, other = [n for n in numbers if luhn(str(n))][:140], iter([n for n in numbers if not luhn(str(n))])
+    rows = []
+    for word, fresh in [("alpha", 60), ("beta", 25), ("gamma", 10), ("delta", 4), ("epsilon", 1)]:
+        new = [next(other) for _ in range(fresh)]
+        rows += [f"memo {word} {n}" for n in known + new]
+        known = new
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert find_spans(df).filter("size(spans) = 0").count() == 0

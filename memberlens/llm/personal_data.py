@@ -157,16 +157,16 @@ def span_text(spans: str) -> Column:
 def redact(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``df`` with every span of personal data replaced by its kind in angle brackets, such as <EMAIL>.
 
-    Of overlapping spans the one that starts first counts. Rows, ids and other columns stay.
+    Of overlapping spans the one that starts first counts; what a later one covers beyond it is replaced too. Rows, ids and other columns stay.
     """
     found = keyed_spans(df, id_col, text_col).filter(F.size("spans") > 0).select("_key", F.col("spans").alias("_spans")).dropDuplicates(["_key"])
     names = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
     text = F.col(text_col)
 
     def step(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
+        gap = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
         more = F.struct(s["end"].alias("at"), F.concat(done["out"], gap, F.get(names, s["kind"])).alias("out"))
-        return F.when(s["start"] >= done["at"], more).otherwise(done)
+        return F.when(s["end"] > done["at"], more).otherwise(done)
 
     rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
     clean = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)

@@ -68,3 +68,9 @@ def test_identifiers_are_found_over_long_chains(spark):
         known = new
     df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     assert find_spans(df).filter("size(spans) = 0").count() == 0
+
+
+def test_overlapping_spans_are_redacted_to_their_ends(spark):
+    # Made-up address and card number; the card's match starts at the address's last digit.
+    df = spark.createDataFrame([(1, "From 10.0.0.0 4111111111111111 on")], "doc_id long, text string")
+    assert redact(df).first().text == "From <IP><CARD> on"

@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.llm import bpe, decontamination, html_text, licences, personal_data, quality, simhash, spot_signatures, token_files, warc
+from memberlens.llm import (
+    bpe, decontamination, filter_audit, html_text, licences, personal_data, quality, segment_search, simhash, spot_signatures, token_files,
+    warc, whitening,
+)
 from memberlens.session import job_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -91,3 +94,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents", "doc_id", "text")
     scored = quality.add_scores(docs, quality_model(spark, data_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five document filters removes, per language and in every order of the filters."""
+    docs = table(spark, data_dir, "documents", "doc_id", "lang", "text")
+    return filter_audit.audit_filters(docs, table(spark, data_dir, "labels", "doc_id", "quality", "toxic"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings on their first 16 principal components, each of unit variance."""
+    found = whitening.whiten(table(spark, data_dir, "embeddings", "vec_id", "embedding"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings most alike to each one whose id is divisible by 50, by inner product."""
+    return segment_search.top_products(table(spark, data_dir, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 50 == 0)

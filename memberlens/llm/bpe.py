@@ -207,7 +207,7 @@ class BytePairEncoder:
 def encoder(path: str) -> tuple[BytePairEncoder, PieceEncoder]:
     """The vocabulary at ``path``, loaded once per Python worker, with the pieces it has seen."""
     bpe = BytePairEncoder(path)
-    return bpe, PieceEncoder(bpe.encode_pieces)
+    return bpe, PieceEncoder(bpe.encode_pieces, bpe.special)
 
 
 def encode_documents(df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:

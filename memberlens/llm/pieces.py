@@ -8,7 +8,7 @@ piece ends only where such a run certainly ends, so the ids of a text are those
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 #: The characters with Unicode's White_Space property.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -23,23 +23,43 @@ PIECES = re.compile(
 PLAIN_PIECE = re.compile(PLAIN)
 
 
+#: Bytes that a kept piece takes besides its characters, about.
+PIECE_BYTES = 200
+
+
 class PieceEncoder:
     """``encode_pieces`` turns a list of pieces into their ids as little-endian unsigned 32-bit integers.
 
-    At most ``limit`` pieces of up to 40 characters are kept; others are encoded each time a batch has them.
+    ``special`` tokens are pieces of their own, and the text before and behind each is cut for itself, as
+    the libraries do. Pieces are kept by use, in two generations of up to ``limit`` bytes: one that is seen again
+    moves to the younger, and the older is dropped when that is full. So frequent pieces stay and
+    rare ones go, however many texts there are.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], limit: int = 400_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], special: Iterable[str] = (), limit: int = 96 << 20):
         self.encode_pieces = encode_pieces
-        self.limit = limit
-        self.known: dict[str, bytes] = {}
+        self.special = set(special)
+        self.special_at = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        self.limit, self.size = limit, 0
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def cut(self, text: str) -> list[str]:
+        if not any(token in text for token in self.special):
+            return PIECES.findall(text)
+        parts = self.special_at.split(text)
+        return [piece for part in parts for piece in ([part] if part in self.special else PIECES.findall(part))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [PIECES.findall(text) for text in texts]
-        known = self.known
-        unseen = list({piece for pieces in cut for piece in pieces if piece not in known})
-        found = dict(zip(unseen, self.encode_pieces(unseen)))
-        if len(known) < self.limit:
-            known.update((piece, ids) for piece, ids in found.items() if len(piece) <= 40)
-        known_ids = known.get
-        return [b"".join([known_ids(piece) or found[piece] for piece in pieces]) for pieces in cut]
+        cut = [self.cut(text) for text in texts]
+        recent, earlier = self.recent, self.earlier
+        missing = set().union(*cut).difference(recent)
+        again = missing & earlier.keys()
+        recent.update((piece, earlier[piece]) for piece in again)
+        unseen = list(missing - again)
+        recent.update(zip(unseen, self.encode_pieces(unseen)))
+        encoded = [b"".join(map(recent.__getitem__, pieces)) for pieces in cut]
+        self.size += sum(len(piece) + len(recent[piece]) + PIECE_BYTES for piece in missing)
+        if self.size > self.limit:
+            self.earlier, self.recent, self.size = recent, {}, 0
+        return encoded

@@ -58,7 +58,7 @@ def library_encoder(path: str) -> PieceEncoder:
             return one_by_one(pieces)
         return [ids for at in range(0, len(pieces), 1000) for ids in joined(pieces[at : at + 1000])]
 
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, [t.content for t in library.get_added_tokens_decoder().values()])
 
 
 def sequence_schema(length: int, wide: bool) -> pa.Schema:
@@ -78,6 +78,8 @@ class SequenceWriter:
         self.held = 0
 
     def add(self, ids: np.ndarray) -> None:
+        if len(ids) and ids.max() > np.iinfo(self.kind).max:
+            raise ValueError(f"id {ids.max()} needs wide=True")
         self.waiting.append(ids.astype(self.kind))
         self.held += len(ids)
         if self.held >= self.size:
@@ -108,7 +110,8 @@ def write_sequences(
     ``wide`` stores 32-bit instead of 16-bit ids, for vocabularies of more than 65,536. Each
     task writes one file for its range of ids, and a repeated task replaces it. The index has
     a row per document: its id, file, first position there and number of ids. A null text has
-    the end id alone; a null document id sorts first; an empty table leaves an empty index.
+    the end id alone; a null document id sorts first; documents that share an id stand in the order of
+    their texts; an empty table leaves an empty index.
     """
     bound_batches(df.sparkSession)
 
@@ -140,7 +143,7 @@ def write_sequences(
     kind = docs.schema[0].dataType.simpleString()
     (
         docs.repartitionByRange(id_col)
-        .sortWithinPartitions(id_col)
+        .sortWithinPartitions(id_col, text_col)
         .mapInArrow(run, f"`{id_col}` {kind}, file string, first long, n_tokens long")
         .write.parquet(f"{path}/index")
     )
@@ -160,6 +163,11 @@ class SequenceFile:
         """The ids of sequence i, padding included, as a view on the file's memory."""
         return self.ids_of_batch(i // PER_BATCH)[i % PER_BATCH * self.length :][: self.length]
 
+    def mask(self, i: int) -> np.ndarray:
+        """Whether each id of sequence i belongs to a document rather than to the padding."""
+        bits = self.file.get_batch(i // PER_BATCH).column("mask").flatten()
+        return bits[i % PER_BATCH * self.length :][: self.length].to_numpy(zero_copy_only=False)
+
     def ids_of_batch(self, at: int) -> np.ndarray:
         if at != self.at:
             self.at, self.batch = at, self.file.get_batch(at).column("ids").flatten().to_numpy()

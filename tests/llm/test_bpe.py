@@ -7,6 +7,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from memberlens.llm.bpe import decode_documents, encode_documents, encoder, encoding_digests
+from memberlens.llm.pieces import PieceEncoder
+from memberlens.llm.token_files import library_encoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 LETTERS = "aaeehinorstt  '\n\t.,!0195-\x1c\x85 éßñ中文🙂́ ֋"
@@ -32,6 +34,23 @@ def test_ids_and_text_equal_the_library():
         assert bpe.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_special_tokens_between_every_kind_of_white_space():
+    gaps = ["", " ", "  ", "\n", "\n\n", "\t ", " \n", "\r\n", "\xa0", "\u2003 ", "\x1c"]
+    mark = "<|endoftext|>"
+    texts = [f"a{x}{mark}{y}b" for x in gaps for y in gaps] + [f"{x}{mark}{mark}{x}" for x in gaps] + ["<|endoftext", mark[1:] + mark]
+    want = library_ids(texts)
+    for pieces in (encoder(PATH)[1], library_encoder(PATH)):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in pieces.encode(texts)] == want
+
+
+def test_frequent_pieces_stay_and_rare_ones_go():
+    asked = []
+    pieces = PieceEncoder(lambda new: asked.extend(new) or [p.encode() for p in new], limit=5000)
+    for i in range(500):
+        assert pieces.encode([f"the w{i}", ""]) == [f"the w{i}".encode(), b""]
+    assert asked.count("the") == 1 and len(pieces.recent) + len(pieces.earlier) < 60
+
+
 def test_ids_cut_inside_a_character_decode_as_the_library_does():
     bpe, _ = encoder(PATH)
     library = Tokenizer.from_file(PATH)

@@ -2,10 +2,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.ipc as ipc
+import pytest
 from tokenizers import Tokenizer
 
-from memberlens.llm.token_files import SequenceFile, read_documents, write_sequences
+from memberlens.llm.token_files import SequenceFile, SequenceWriter, read_documents, write_sequences
 from memberlens.session import job_dir
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -30,7 +32,10 @@ def test_documents_come_back_in_order(spark):
     for name in sorted(f for f in os.listdir(folder) if f.endswith(".arrow")):
         table = ipc.open_file(os.path.join(folder, name)).read_all()
         ids, mask = (table.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("ids", "mask"))
-        assert SequenceFile(os.path.join(folder, name)).sequence(0).tolist() == ids[:64].tolist()
+        file = SequenceFile(os.path.join(folder, name))
+        last = len(ids) // 64 - 1
+        assert file.sequence(0).tolist() == ids[:64].tolist()
+        assert file.mask(last).tolist() == mask[64 * last :].tolist()
         stored += ids[mask].tolist()
     assert stored == stream
 
@@ -39,3 +44,8 @@ def test_empty_table(spark):
     path = job_dir(spark, "tokens-test")
     write_sequences(spark.createDataFrame([], "doc_id long, text string"), path, PATH, end_id=2)
     assert read_documents(spark, path).collect() == []
+
+
+def test_ids_too_large_for_16_bits_are_an_error():
+    with pytest.raises(ValueError):
+        SequenceWriter(pa.BufferOutputStream(), 8, wide=False).add(np.array([70_000], "<u4"))

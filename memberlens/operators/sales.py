@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, parse_ymd
+from ..session import shared_dir
 from .billing import distinct_purchases, left_join_users, member_user_days, purchase_tier
 from .releases import bucket_release_age, release_age
 
@@ -156,27 +157,44 @@ def item_catalogue(purchases: DataFrame) -> DataFrame:
     )
 
 
-def items_bought_together(purchases: DataFrame, k: int = 10, block: int = 1000) -> DataFrame:
-    """For each item the ``k`` others that most accounts bought too; ties go to the smaller item id.
+def shared_buyers(bought: DataFrame, block: int = 1000) -> DataFrame:
+    """(item_id, companion_id, shared_buyers) for each two items with common buyers, the smaller id first.
 
-    Each pair is counted once and then read in both directions. The items of an account that has
-    over ``block`` of them are dealt out to several tasks, each of which meets all of the account's items.
+    ``bought`` has each user_id and item_id once. The items of an account that has over ``block`` of them
+    are dealt out to several tasks, each of which meets all of the account's items.
     """
-    bought = purchases.where("user_id IS NOT NULL AND item_id IS NOT NULL").select("user_id", "item_id").distinct()
     blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("user_id")) / block)
     sized = bought.withColumn("blocks", blocks)
     dealt = sized.select("user_id", "item_id", F.pmod(F.xxhash64("item_id"), F.col("blocks")).alias("part"))
     others = sized.select("user_id", F.col("item_id").alias("companion_id"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("part"))
-    pairs = (
+    return (
         dealt.join(others, ["user_id", "part"])
         .where("item_id < companion_id")
         .groupBy("item_id", "companion_id")
         .agg(F.count(F.lit(1)).alias("shared_buyers"))
     )
-    directions = F.array(F.struct("item_id", "companion_id"), F.struct(F.col("companion_id").alias("item_id"), F.col("item_id").alias("companion_id")))
+
+
+def both_directions(pairs: DataFrame) -> DataFrame:
+    """Each pair of ``shared_buyers`` once from either item."""
+    turned = F.array(F.struct("item_id", "companion_id"), F.struct(F.col("companion_id").alias("item_id"), F.col("item_id").alias("companion_id")))
+    return pairs.select("shared_buyers", F.inline(turned))
+
+
+def buyers_of_items(purchases: DataFrame) -> DataFrame:
+    """Each account and item that it bought, once."""
+    return purchases.where("user_id IS NOT NULL AND item_id IS NOT NULL").select("user_id", "item_id").distinct()
+
+
+def items_bought_together(purchases: DataFrame, k: int = 10, block: int = 1000) -> DataFrame:
+    """For each item the ``k`` others that most accounts bought too; ties go to the smaller item id.
+
+    Each pair is counted once and then read in both directions.
+    """
+    bought = buyers_of_items(purchases)
     ranked = Window.partitionBy("item_id").orderBy(F.desc("shared_buyers"), "companion_id")
     top = (
-        pairs.select("shared_buyers", F.inline(directions))
+        both_directions(shared_buyers(bought, block))
         .withColumn("companion_rank", F.row_number().over(ranked))
         .where(F.col("companion_rank") <= k)
     )
@@ -184,3 +202,62 @@ def items_bought_together(purchases: DataFrame, k: int = 10, block: int = 1000)
     return top.join(buyers, "item_id").select(
         "item_id", "companion_rank", "companion_id", "shared_buyers", (F.col("shared_buyers") / F.col("buyers")).alias("buyer_share")
     )
+
+
+def item_groups(purchases: DataFrame, least: int = 2, rounds: int = 20) -> DataFrame:
+    """Groups of items that share an audience, with their numbers of items and buyers.
+
+    Two items with at least ``least`` common buyers are linked, weighted by these buyers. Every item starts
+    alone. In each round all items move at once to the group to which their links weigh most, ties to the smallest
+    name; the own group has the item's strongest link on top, which keeps neighbours from swapping places for ever. Ends when
+    nothing moves, or after ``rounds``. Each round's groups, a row per item, are cut off from the last by a
+    checkpoint in the shared folder.
+    """
+    shared_dir(purchases.sparkSession)
+    bought = buyers_of_items(purchases)
+    links = both_directions(shared_buyers(bought).where(F.col("shared_buyers") >= least)).checkpoint()
+    strongest = links.groupBy("item_id").agg(F.max("shared_buyers").alias("strongest"))
+    groups = strongest.select("item_id", F.col("item_id").alias("group_id"), "strongest", F.lit(True).alias("moved")).checkpoint()
+    for _ in range(rounds):
+        near = groups.select(F.col("item_id").alias("companion_id"), "group_id")
+        pulls = links.join(near, "companion_id").select("item_id", "group_id", F.col("shared_buyers").alias("weight"))
+        own = groups.select("item_id", "group_id", F.col("strongest").alias("weight"))
+        weights = pulls.unionByName(own).groupBy("item_id", "group_id").agg(F.sum("weight").alias("weight"))
+        heaviest = weights.groupBy("item_id").agg(F.min(F.struct(-F.col("weight"), "group_id"))["group_id"].alias("next_id"))
+        groups = groups.join(heaviest, "item_id").select(
+            "item_id", F.col("next_id").alias("group_id"), "strongest", (F.col("next_id") != F.col("group_id")).alias("moved")
+        ).checkpoint()
+        if groups.where("moved").isEmpty():
+            break
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_items"))
+    audience = bought.join(groups, "item_id").select("group_id", "user_id").distinct().groupBy("group_id").agg(F.count(F.lit(1)).alias("group_buyers"))
+    return groups.join(sizes, "group_id").join(audience, "group_id").select("item_id", "group_id", "group_items", "group_buyers")
+
+
+def median(values: Column) -> Column:
+    """The median of a sorted array: the mean of the two middle values if their number is even."""
+    last = F.size(values) - 1
+    return (F.get(values, F.floor(last / 2).cast("int")) + F.get(values, F.ceil(last / 2).cast("int"))) / 2
+
+
+def unusual_item_days(purchases: DataFrame, weeks: int = 8, least: int = 4, times: int = 3) -> DataFrame:
+    """Days on which an item earned far more or less than on that weekday in the ``weeks`` before.
+
+    The usual level is the median of these days and the usual spread the median distance from it, which a single
+    odd day hardly changes. Days without a purchase count as 0 from the item's first one on. An item needs
+    ``least`` earlier days and a level above 0; a day is unusual beyond ``times`` the spread.
+    """
+    last_day = purchases.agg(F.max("dt")).scalar()
+    sold = distinct_purchases(purchases).where("item_id IS NOT NULL")
+    earned = sold.groupBy("item_id", "dt").agg(F.sum("payment_amount").alias("revenue"))
+    calendar = earned.groupBy("item_id").agg(F.min("dt").alias("first_dt")).select("item_id", F.explode(F.sequence("first_dt", last_day)).alias("dt"))
+    days = calendar.join(earned, ["item_id", "dt"], "left").select("item_id", "dt", F.coalesce("revenue", F.lit(0)).alias("revenue"))
+    same_weekday = Window.partitionBy("item_id", F.dayofweek("dt")).orderBy("dt").rowsBetween(-weeks, -1)
+    judged = (
+        days.withColumn("before", F.array_sort(F.collect_list("revenue").over(same_weekday)))
+        .where(F.size("before") >= least)
+        .withColumn("expected", median(F.col("before")).cast("double"))
+        .where("expected > 0")
+        .withColumn("spread", median(F.array_sort(F.transform("before", lambda v: F.abs(v - F.col("expected"))))).cast("double"))
+    )
+    return judged.where(F.abs(F.col("revenue") - F.col("expected")) > times * F.col("spread")).select("dt", "item_id", "revenue", "expected", "spread")

@@ -18,3 +18,8 @@ def names() -> list[str]:
 def reference_sql(name: str) -> str:
     """The reference SQL text of one job."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+
+
+def exact_sql(name: str) -> str:
+    """SQL for what an approximate job estimates, in the job's columns."""
+    return resources.files(__package__).joinpath("sql", "estimated", f"{name}.sql").read_text()

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import accounts, audits, billing, cohorts, engagement, membership, releases, revenue, sales, sketches
+from ..operators import accounts, audiences, audits, billing, cohorts, engagement, journeys, membership, releases, revenue, sales, sketches
 from ..sources.tables import TABLES, scan_table
 
 
@@ -345,3 +345,50 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in revenue by how accounts moved."""
     return revenue.monthly_revenue_bridge(_members(spark, data_dir), _read(spark, data_dir, "purchase_daily"))
+
+
+# Journeys into and out of memberships
+
+
+def segment_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with the buyer's last known segment and its age."""
+    return journeys.segment_at_purchase(_read(spark, data_dir, "purchase_daily"), _read(spark, data_dir, "segment_daily"))
+
+
+def items_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that accounts buy in the week before they become members."""
+    return journeys.items_before_joining(_read(spark, data_dir, "member_status_daily"), _read(spark, data_dir, "purchase_daily"))
+
+
+def membership_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts from first login to first purchase to membership."""
+    return journeys.membership_funnel(*(_read(spark, data_dir, t) for t in ("member_status_daily", "purchase_daily", "segment_daily")))
+
+
+def membership_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long memberships last, open ones included."""
+    return journeys.membership_survival(_read(spark, data_dir, "member_status_daily"))
+
+
+# Audiences and items
+
+
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and payers by month, tier and segment, with every subtotal."""
+    return audiences.revenue_cube(_members(spark, data_dir), _read(spark, data_dir, "purchase_daily"), _read(spark, data_dir, "segment_daily"))
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts any two audiences share each month."""
+    facts = (_read(spark, data_dir, t) for t in ("purchase_daily", "segment_daily", "action_daily"))
+    return audiences.audience_overlap(audiences.monthly_audiences(_members(spark, data_dir), *facts))
+
+
+def item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items grouped by shared buyers."""
+    return sales.item_groups(_read(spark, data_dir, "purchase_daily"))
+
+
+def unusual_item_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an item earned far more or less than usual."""
+    return sales.unusual_item_days(_read(spark, data_dir, "purchase_daily"))

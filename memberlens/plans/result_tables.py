@@ -72,3 +72,8 @@ def item_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the profile of every account."""
     return written(queries.account_profile(spark, data_dir), job_dir(spark, "account-profile"))
+
+
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store revenue and payers with every subtotal, the table behind the revenue dashboard."""
+    return written(queries.revenue_cube(spark, data_dir), job_dir(spark, "revenue-cube"))

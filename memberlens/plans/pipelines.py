@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import history, ingest, membership
+from ..operators import history, ingest, membership, revenue
 from ..session import job_dir, shared_dir
 from ..sources import io
 from ..sources.tables import TABLES, scan_table
@@ -291,6 +291,66 @@ def membership_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.membership_change_events(scan_table(spark, data_dir, "member_status_daily"))
 
 
+# Revenue kept current by signed changes
+
+SEEN_MEMBERS = "user_id long, member_since date, billed_since date, step date, dt date"
+SEEN_PURCHASES = "purchase_id long, user_id long, amount long, sold_since date, step date, dt date"
+REVENUE_CHANGES = "dt date, tier string, revenue_change long, ingest_date date"
+DAILY_REVENUE = "dt date, tier string, revenue long"
+
+
+def publish_revenue_changes(
+    spark: SparkSession, data_dir: str, out_dir: str, days_per_step: int = 1, max_steps: int | None = None
+) -> tuple[str, str]:
+    """Publish how each pending delivery day changes daily revenue, and apply it to the stored revenue.
+
+    Returns the folders of the changes and of the current revenue table. What deliveries first showed (member days,
+    purchases) is kept by business day, so that a step reads only the business days that it touches. All
+    writes of a step replace those of a stopped run, and the step's one log entry also names the revenue version
+    that it made; so a resumed run neither repeats nor loses a change.
+    """
+    status, purchases = (scan_table(spark, data_dir, t) for t in ("member_status_daily", "purchase_daily"))
+    members_path, purchases_path, changes_path, log = (io.join_path(out_dir, p) for p in ("members", "purchases", "changes", "_progress"))
+    deliveries = status.select("ingest_date").union(purchases.select("ingest_date"))
+    version = len(io.finished_units(spark, log))
+    for i, step in enumerate(_batches(_pending(spark, deliveries, log, None), days_per_step)):
+        if i == max_steps:
+            break
+        arrived = F.col("ingest_date").isin(step)
+        new_members = revenue.member_days_by_arrival(status.where(arrived))
+        new_purchases = revenue.purchases_by_arrival(purchases.where(arrived))
+        for new, path in ((new_members, members_path), (new_purchases, purchases_path)):
+            new.hint("rebalance", F.col("dt")).write.mode("overwrite").partitionBy("dt").parquet(f"{path}/step={step[0]}")
+        seen = lambda path, schema: spark.read.schema(schema).parquet(path)
+        touched = [
+            r.dt for r in seen(members_path, SEEN_MEMBERS).select("dt", "step").union(seen(purchases_path, SEEN_PURCHASES).select("dt", "step"))
+            .where(F.col("step") == step[0]).select("dt").distinct().collect()  # calendar days
+        ]
+        known_members = (
+            seen(members_path, SEEN_MEMBERS).where(F.col("dt").isin(touched))
+            .groupBy("user_id", "dt").agg(F.min("member_since").alias("member_since"), F.min("billed_since").alias("billed_since"))
+        )
+        known_purchases = (
+            seen(purchases_path, SEEN_PURCHASES).where(F.col("dt").isin(touched))
+            .groupBy("purchase_id", "user_id", "dt").agg(F.max("amount").alias("amount"), F.min("sold_since").alias("sold_since"))
+        )
+        changes = revenue.revenue_changes(known_members, known_purchases).where(F.col("ingest_date").isin(step))
+        io.replace_partitions(changes, changes_path, "ingest_date", step)
+        published = io.read_or_empty(spark, changes_path, REVENUE_CHANGES).where(F.col("ingest_date").isin(step))
+        before = io.read_or_empty(spark, _version_path(out_dir, "revenue", version), DAILY_REVENUE)
+        after = before.union(published.select("dt", "tier", "revenue_change")).groupBy("dt", "tier").agg(F.sum("revenue").alias("revenue"))
+        version += len(step)
+        after.write.mode("overwrite").parquet(_version_path(out_dir, "revenue", version))
+        io.record_finished(spark, log, [d.isoformat() for d in step])
+    return changes_path, _version_path(out_dir, "revenue", version)
+
+
+def revenue_change_feed(spark: SparkSession, data_dir: str, days_per_step: int = 7) -> DataFrame:
+    """Publish the changes of every delivery day into a fresh folder, and return them."""
+    changes, _ = publish_revenue_changes(spark, data_dir, job_dir(spark, "revenue-changes"), days_per_step)
+    return io.read_or_empty(spark, changes, REVENUE_CHANGES).select("ingest_date", "dt", "tier", "revenue_change")
+
+
 # Report refresh and backfill
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {

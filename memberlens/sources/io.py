@@ -65,7 +65,7 @@ def append_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     df.write.mode("append").partitionBy(partition_col).parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The table at ``path``, or an empty frame with ``schema`` when it does not exist yet."""
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -321,3 +321,53 @@ def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(REVENUE_SCHEMA).parquet(io.join_path(out_dir, "revenue")).select(
         "dt", "tier", "purchases", "buyers", "revenue"
     )
+
+
+# Dormancy alerts
+
+DORMANT_DAYS = 14
+ALERTS_SCHEMA = "user_id long, alerts array<struct<last_login_dt date, alert_dt date, return_dt date>>, batch long"
+
+
+def dormancy_alerts(logins: Column, member_days: Column, quiet: int = DORMANT_DAYS) -> Column:
+    """The alerts of one account, from its distinct login days and member days in arrays.
+
+    A login day raises an alert if no other follows within ``quiet`` days and the account is a member
+    when these are over. The next login, whenever it comes, closes it.
+    """
+    days = F.array_sort(logins)
+    followed = F.arrays_zip(days.alias("last_login_dt"), F.slice(days, 2, F.greatest(F.size(days), F.lit(1))).alias("return_dt"))
+    alerts = F.transform(
+        followed,
+        lambda d: F.struct(d["last_login_dt"].alias("last_login_dt"), F.date_add(d["last_login_dt"], quiet).alias("alert_dt"), d["return_dt"].alias("return_dt")),
+    )
+    open_at_end = lambda a: a["return_dt"].isNull() | (a["return_dt"] > a["alert_dt"])
+    return F.filter(alerts, lambda a: open_at_end(a) & F.array_contains(member_days, a["alert_dt"]))
+
+
+def stream_dormancy_alerts(
+    spark: SparkSession, segment_landing: str, status_landing: str, out_dir: str, files_per_trigger: int = 1, wait: bool = True
+) -> StreamingQuery:
+    """Alerts for members who stop logging in, revised by late rows and closed when the account returns.
+
+    The state of an account is its set of login days and its set of member days, one entry per calendar day
+    at most. Each micro-batch gives the accounts that it touched, whose alerts are worked out anew and written
+    to the batch's own folder; a replay after a stop replaces that folder. The latest batch of an account counts.
+    """
+    logins = delivery_stream(spark, segment_landing, "segment_daily", files_per_trigger).select("user_id", F.col("dt").alias("login_dt"))
+    members = member_rows(delivery_stream(spark, status_landing, "member_status_daily", files_per_trigger)).select("user_id", F.col("dt").alias("member_dt"))
+    days = logins.unionByName(members, allowMissingColumns=True).where(F.col("user_id").isNotNull())
+    accounts = days.groupBy("user_id").agg(F.collect_set("login_dt").alias("logins"), F.collect_set("member_dt").alias("member_days"))
+    table = io.join_path(out_dir, "alerts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        alerts = batch.select("user_id", dormancy_alerts(F.col("logins"), F.col("member_days")).alias("alerts"))
+        alerts.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    return _run(_start(accounts, io.join_path(out_dir, "_checkpoint"), write), wait)
+
+
+def read_dormancy_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(user_id, last_login_dt, alert_dt, return_dt): all alerts that hold, open ones without a return day."""
+    batches = io.read_or_empty(spark, io.join_path(out_dir, "alerts"), ALERTS_SCHEMA)
+    return batches.groupBy("user_id").agg(F.max_by("alerts", "batch").alias("alerts")).select("user_id", F.inline("alerts"))

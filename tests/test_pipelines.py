@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from memberlens.operators import history, membership
 from memberlens.plans import pipelines as P
 from memberlens.plans import queries, reports, result_tables
-from memberlens.session import shared_dir
+from memberlens.session import job_dir, shared_dir
 from memberlens.sources import io
 from memberlens.sources.tables import SCHEMAS, scan_table
 
@@ -190,3 +190,22 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(Cluster)
+
+
+def test_revenue_changes_survive_a_stop(spark, folder, monkeypatch):
+    """A run that stops before it logs a step, and one that takes other steps, leave no change out and none twice."""
+    out = job_dir(spark, "changes-restart")
+    whole = sorted(map(tuple, P.revenue_change_feed(spark, folder).collect()))
+    P.publish_revenue_changes(spark, folder, out, days_per_step=30, max_steps=1)
+    with monkeypatch.context() as m:
+        m.setattr(io, "record_finished", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            P.publish_revenue_changes(spark, folder, out, days_per_step=20)
+    changes, revenue = P.publish_revenue_changes(spark, folder, out, days_per_step=25)
+    assert P.publish_revenue_changes(spark, folder, out) == (changes, revenue)
+    got = spark.read.parquet(changes).select("ingest_date", "dt", "tier", "revenue_change")
+    assert sorted(map(tuple, got.collect())) == whole
+    totals = {}
+    for _, day, tier, change in whole:
+        totals[day, tier] = totals.get((day, tier), 0) + change
+    assert {(r.dt, r.tier): r.revenue for r in spark.read.parquet(revenue).collect()} == totals

@@ -345,7 +345,7 @@ def publish_revenue_changes(
     return changes_path, _version_path(out_dir, "revenue", version)
 
 
-def revenue_change_feed(spark: SparkSession, data_dir: str, days_per_step: int = 7) -> DataFrame:
+def revenue_change_feed(spark: SparkSession, data_dir: str, days_per_step: int = DAYS_PER_LOAD) -> DataFrame:
     """Publish the changes of every delivery day into a fresh folder, and return them."""
     changes, _ = publish_revenue_changes(spark, data_dir, job_dir(spark, "revenue-changes"), days_per_step)
     return io.read_or_empty(spark, changes, REVENUE_CHANGES).select("ingest_date", "dt", "tier", "revenue_change")

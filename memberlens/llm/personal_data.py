@@ -8,7 +8,7 @@ Only DataFrame functions are used, and each text is read once.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,23 +31,53 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 EDGE = r"\s\"'<>()\[\]{},;|"
 MENTION = rf"(?<![^{EDGE}])[^{EDGE}0-9@]*+[0-9@](?:[^{EDGE}]*[\p{{L}}0-9])?"
 MIN_SEEDS, MIN_SHARE = 4, 0.7
+RUN = 64  # elements of an array that are worked on together
 MAX_ROUNDS = 200  # far more than chains of patterns and identifiers are long
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, even where a function for each element refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def runs(items: Column) -> Column:
+    """An array cut into arrays of up to RUN elements; an empty one gives one empty run."""
+    last = F.greatest(F.ceil(F.size(items) / RUN).cast("int") - 1, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last), lambda r: F.slice(items, r * RUN + 1, F.lit(RUN)))
+
+
+def carried(
+    items: Column, step: Callable[[Column, Column], Column], kind: str, total: Callable[[Column], Column], add: Callable[[Column, Column], Column],
+) -> Column:
+    """For each element the struct ``step``(at, element) of type ``kind``, where ``at`` is the ``next`` of the struct before it.
+
+    An array that grows element by element is copied each time. So elements are worked on in short runs, each of
+    which starts where ``add`` has taken the ``total`` of the runs before it.
+    """
+
+    def one(done: Column, x: Column) -> Column:
+        return bound(step(done["at"], x), lambda made: F.struct(made["next"].alias("at"), F.concat(done["out"], F.array(made)).alias("out")))
+
+    def one_run(run: Column, at: Column) -> Column:
+        return F.aggregate(run, F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("out")), one, lambda done: done["out"])
+
+    first = F.array(F.lit(0))
+    starts = lambda cut: F.aggregate(F.transform(cut, total), first, lambda done, n: F.concat(done, F.array(add(F.element_at(done, -1), n))))
+    return bound(bound(items, runs), lambda cut: F.flatten(F.zip_with(cut, F.slice(starts(cut), F.lit(1), F.size(cut)), one_run)))
+
+
 def located(text: Column, pattern: str) -> Column:
-    """All matches with their positions in code points: array of (start, end, hit, gap), gap being the text before."""
+    """All matches with their positions in code points: array of (start, next, hit, gap), ``next`` being the end and gap the text before."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits))
     pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,hit:string,gap:string>>").alias("out"))
 
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        end = start + F.length(x["hit"])
-        one = F.struct(start.alias("start"), end.alias("end"), x["hit"].alias("hit"), x["gap"].alias("gap"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(one)).alias("out"))
+    def place(at: Column, x: Column) -> Column:
+        start = at + F.length(x["gap"])
+        return F.struct(start.alias("start"), (start + F.length(x["hit"])).alias("next"), x["hit"].alias("hit"), x["gap"].alias("gap"))
 
-    return F.aggregate(pairs, first, step, lambda done: done["out"])
+    length = lambda run: F.aggregate(run, F.lit(0), lambda n, x: n + F.length(x["gap"]) + F.length(x["hit"]))
+    return carried(pairs, place, "struct<start:int,next:int,hit:string,gap:string>", length, lambda a, b: a + b)
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -71,7 +101,7 @@ def spans_of(text: Column, kind: str) -> Column:
     order = F.lit(KINDS.index(kind))
     likely = F.contains(text, F.lit(NEEDS[kind])) & (F.lit(True) if kind == "email" else text.rlike("[0-9]"))
     hits = F.filter(located(text, PATTERNS[kind]), lambda x: valid(kind, x["hit"]))
-    spans = F.transform(hits, lambda x: F.struct(x["start"].alias("start"), order.alias("kind"), x["end"].alias("end")))
+    spans = F.transform(hits, lambda x: F.struct(x["start"].alias("start"), order.alias("kind"), x["next"].alias("end")))
     return F.when(likely, spans).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int>>"))
 
 
@@ -86,7 +116,7 @@ def mentions(text: Column) -> Column:
     shape = lambda x: F.regexp_replace(F.regexp_replace(x["hit"], r"\p{L}+", "a"), "[0-9]", "9")
     found = F.transform(
         located(text, MENTION),
-        lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["hit"].alias("hit"), before(x).alias("before"), shape(x).alias("shape")),
+        lambda x: F.struct(x["start"].alias("start"), x["next"].alias("end"), x["hit"].alias("hit"), before(x).alias("before"), shape(x).alias("shape")),
     )
     kind = "array<struct<start:int,end:int,hit:string,before:string,shape:string>>"
     return F.when(text.rlike("[0-9@]"), found).otherwise(F.array().cast(kind))
@@ -98,9 +128,13 @@ def discover(found: DataFrame) -> DataFrame:
     ``found`` has _id, base and mentions. Works on the graph of distinct (pattern, identifier)
     pairs, which is scored with joins and sums until a round finds no further identifier.
     """
-    seed = F.get(F.filter("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start"))), F.lit(0))
+    touching = lambda start, end: lambda b: (b["start"] < end) & (b["end"] > start)
+    near = lambda run: F.filter("base", touching(F.get(run, F.lit(0))["start"], F.element_at(run, -1)["end"]))
+    together = F.transform(runs(F.col("mentions")), lambda run: F.struct(run.alias("run"), near(run).alias("base")))
+    seed = F.get(F.filter("base", touching(F.col("m.start"), F.col("m.end"))), F.lit(0))
     places = (
-        found.select("_id", "base", F.explode("mentions").alias("m"))
+        found.select("_id", F.inline(together))  # a mention meets the seeds of its run, not those of a whole long text
+        .select("_id", "base", F.explode("run").alias("m"))
         .withColumn("seed", seed)
         .filter("seed IS NULL OR (seed.start = m.start AND seed.end = m.end)")  # parts of a seed are no identifiers
         .select("_id", "m.*", "seed.kind")
@@ -163,13 +197,21 @@ def redact(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     names = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
     text = F.col(text_col)
 
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        more = F.struct(s["end"].alias("at"), F.concat(done["out"], gap, F.get(names, s["kind"])).alias("out"))
-        return F.when(s["end"] > done["at"], more).otherwise(done)
-
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    clean = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
+    def piece(at: Column, s: Column) -> Column:
+        """The text from ``at`` to a span, and what stands for the span; neither if an earlier span covers it."""
+        fresh = s["end"] > at
+        to, name = F.when(fresh, F.greatest(s["start"], at)).otherwise(at), F.when(fresh, F.get(names, s["kind"])).otherwise("")
+        return F.struct(at.alias("from"), to.alias("to"), name.alias("name"), F.greatest(s["end"], at).alias("next"))
+
+    def joined_run(run: Column) -> Column:
+        first, last = F.get(run, F.lit(0))["from"], F.element_at(run, -1)["to"]
+        part = lambda section: F.transform(run, lambda p: F.concat(F.substring(section, p["from"] - first + 1, p["to"] - p["from"]), p["name"]))
+        return F.array_join(bound(F.substring(text, first + 1, last - first), part), "")
+
+    end = lambda run: F.coalesce(F.array_max(F.transform(run, lambda s: s["end"])), F.lit(0))
+    pieces = carried(F.col("_spans"), piece, "struct<from:int,to:int,name:string,next:int>", end, F.greatest)
+    rest = lambda p: F.substring(text, F.element_at(p, -1)["next"] + 1, F.length(text))
+    clean = bound(pieces, lambda p: F.concat(F.array_join(F.transform(runs(p), joined_run), ""), rest(p)))
     key = F.xxhash64(F.col(id_col), F.coalesce(text, F.lit("")))
     joined = df.join(written(found, "redactions"), key == F.col("_key"), "left")
     return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*df.columns)

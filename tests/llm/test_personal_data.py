@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from memberlens.llm.personal_data import KINDS, find_spans, redact, span_text
 
@@ -74,3 +75,16 @@ def test_overlapping_spans_are_redacted_to_their_ends(spark):
     # Made-up address and card number; the card's match starts at the address's last digit.
     df = spark.createDataFrame([(1, "From 10.0.0.0 4111111111111111 on")], "doc_id long, text string")
     assert redact(df).first().text == "From <IP><CARD> on"
+
+
+def test_time_for_many_matches_in_one_text(spark):
+    # Made-up log lines: numbers without a meaning, and addresses with a span each.
+    numbers = " ".join(map(str, range(100_000, 300_000)))
+    addresses = " ".join(f"10.{i // 250 % 250}.{i % 250}.7" for i in range(40_000))
+    df = spark.createDataFrame([(1, numbers), (2, addresses)], "doc_id long, text string")
+    began = time.time()
+    got = {r.doc_id: r.found for r in find_spans(df).select("doc_id", span_text("base").alias("found")).collect()}
+    clean = {r.doc_id: r.text for r in redact(df).collect()}
+    assert time.time() - began < 60
+    assert got == {1: slow_spans(numbers), 2: slow_spans(addresses)}
+    assert clean == {1: numbers, 2: " ".join(["<IP>"] * 40_000)}

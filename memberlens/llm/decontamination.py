@@ -18,18 +18,29 @@ SHINGLE = 5
 SKETCH = 16  # hashes kept of an item that has more shingles
 #: Of 16 hashes of an item with 80% of its shingles in a document, fewer than 5 are found there once in a million.
 LEAST_FOUND = 5
+#: An item of fewer words stands in too many texts to say anything; it counts only where it is the whole text.
+LEAST_WORDS = 3
+#: Letters of scripts that are written without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Lower-case runs of letters and digits; in scripts without spaces, every character is a word."""
+    unspaced = (F.octet_length(text) > F.length(text)) & text.rlike(UNSPACED)
+    spaced = F.when(unspaced, F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    return F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def run_hashes(w: Column, length: int) -> Column:
+    """Hashes of all runs of ``length`` words, of which there must be one."""
+    return F.transform(F.sequence(F.lit(0), F.size(w) - length), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(length)]))
 
 
 def shingle_hashes(words_col: str) -> Column:
     """Hashes of all runs of SHINGLE words; of the whole text if it is shorter."""
     w = F.col(words_col)
     n = F.size(w)
-    hashes = F.transform(F.sequence(F.lit(0), n - SHINGLE), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE)]))
+    hashes = run_hashes(w, SHINGLE)
     short = F.array(F.xxhash64(*[F.get(w, F.lit(k)) for k in range(SHINGLE)]))
     return F.when(n >= SHINGLE, hashes).when(n > 0, short).otherwise(F.array().cast("array<bigint>"))
 
@@ -46,7 +57,7 @@ def item_table(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .filter(F.size("words") > 0)
         .distinct()
         .select(
-            "item_id", F.xxhash64("item_id", "words").alias("item"), (n < SHINGLE).alias("short"),
+            "item_id", F.xxhash64("item_id", "words").alias("item"), n.alias("n_words"),
             F.array_distinct(shingles).alias("shingles"), F.array_sort(F.array_distinct(shingle_hashes("words"))).alias("hashes"),
         )
         .withColumn("large", F.size("hashes") > SKETCH)
@@ -61,14 +72,19 @@ def find_items(
 ) -> DataFrame:
     """(doc id, item_id, containment) for each item of which a document has ``containment`` or more of the shingles.
 
-    Case, punctuation and white space don't count. An item of under five words is found only in a
-    document that consists of the same words. Null and empty texts and items give nothing, nor do
+    Case, punctuation and white space don't count. An item of three or four words is one shingle, and one of fewer
+    is found only in a document that consists of the same words. Null and empty texts and items give nothing, nor do
     documents without an id; repeated rows give one result per pair of ids.
+
+    Documents are read twice: once for their hashes, and those with candidates again to verify them.
     """
     known = written(item_table(items, item_id_col, item_text_col), "benchmark-items")
     sketches = known.select("item", "least", F.explode("sketch").alias("hash"))
-    texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), words(F.col(text_col)).alias("_words"))
-    hashes = texts.select("_id", F.explode(shingle_hashes("_words")).alias("hash"))
+    texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    cut = texts.select("_id", words(F.col("_text")).alias("_words"))
+    lengths = [r.n_words for r in known.filter(F.col("n_words").between(LEAST_WORDS, SHINGLE - 1)).select("n_words").distinct().collect()]
+    short = [F.when(F.size("_words") >= n, run_hashes(F.col("_words"), n)).otherwise(F.array().cast("array<bigint>")) for n in lengths]
+    hashes = cut.select("_id", F.explode(F.concat(shingle_hashes("_words"), *short)).alias("hash"))
     candidates = (
         hashes.join(sketches, "hash")
         .groupBy("_id", "item", "least")
@@ -76,12 +92,14 @@ def find_items(
         .filter("found >= least")
         .select("_id", "item")
     )
-    candidates = written(candidates, "benchmark-candidates").join(known.select("item", "item_id", "short", "shingles"), "item")
+    candidates = written(candidates, "benchmark-candidates")
+    suspects = texts.join(candidates, "_id", "left_semi").select("_id", words(F.col("_text")).alias("_words"))
     text = F.concat(F.lit(" "), F.concat_ws(" ", "_words"), F.lit(" "))
-    checked = texts.join(candidates, "_id").select("_id", "item_id", "short", "shingles", text.alias("_text"))
+    wanted = candidates.join(known.select("item", "item_id", "n_words", "shingles"), "item")
+    checked = suspects.join(wanted, "_id").select("_id", "item_id", "n_words", "shingles", text.alias("_text"))
     inside = F.filter("shingles", lambda s: F.contains("_text", F.concat(F.lit(" "), s, F.lit(" "))))
     whole = F.col("_text") == F.concat(F.lit(" "), F.get("shingles", F.lit(0)), F.lit(" "))
-    share = F.when(F.col("short"), whole.cast("double")).otherwise(F.size(inside) / F.size("shingles"))
+    share = F.when(F.col("n_words") < LEAST_WORDS, whole.cast("double")).otherwise(F.size(inside) / F.size("shingles"))
     return (
         checked.select("_id", "item_id", share.alias("containment"))
         .filter(F.col("containment") >= containment)

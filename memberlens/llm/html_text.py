@@ -27,10 +27,12 @@ INLINE = set(
 )
 IN_HEAD = set("base link meta noscript script style template title".split())
 LEFT_OUT = set(
-    "aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg"
+    "aside audio button canvas dialog footer head iframe menu nav noscript object script select style svg"
     " template textarea title video".split()
 )
 ARTICLES = {"article", "main"}
+#: What never stands in a menu: one that is still open there was not closed.
+BEHIND_MENUS = ARTICLES | {"h1"}
 CONTAINERS = ARTICLES | {"body", "div", "section", "td"}
 COMMENTS = set("comment comments disqus replies".split())
 #: Words in class, id or role that mark a block as something other than the article.
@@ -88,6 +90,8 @@ class PageLines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
             self.leave(len(self.open) - 1)
+        if tag in BEHIND_MENUS and (menu := next((at for at, (t, *_) in enumerate(self.open) if t in ("menu", "nav")), None)) is not None:
+            self.leave(menu)
         if tag in INLINE or tag in VOID:
             self.tags += 1
             self.in_link = self.in_link or tag == "a"
@@ -120,7 +124,9 @@ class PageLines(HTMLParser):
         return "hidden" in has or has.get("aria-hidden") == "true" or bool(HIDDEN.search(has.get("style") or ""))
 
     def marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether an element's names say that it isn't part of the article; an article element can only be a comment."""
+        """Whether an element is a form or its names say that it isn't part of the article; an article element can only be a comment."""
+        if tag == "form":
+            return True
         if not attrs or tag in ("html", "body", "main"):
             return False
         names = " ".join(value for key, value in attrs if value and key in ("class", "id", "role"))

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from memberlens.llm.rows import free_name
 from memberlens.llm.tables import written
 
 KINDS = ("email", "ip", "card", "phone")
@@ -193,7 +194,9 @@ def redact(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
 
     Of overlapping spans the one that starts first counts; what a later one covers beyond it is replaced too. Rows, ids and other columns stay.
     """
-    found = keyed_spans(df, id_col, text_col).filter(F.size("spans") > 0).select("_key", F.col("spans").alias("_spans")).dropDuplicates(["_key"])
+    key_col, spans_col = free_name(df, "_key"), free_name(df, "_spans")
+    found = keyed_spans(df, id_col, text_col).filter(F.size("spans") > 0).select(F.col("_key").alias(key_col), F.col("spans").alias(spans_col))
+    found = found.dropDuplicates([key_col])
     names = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
     text = F.col(text_col)
 
@@ -209,9 +212,9 @@ def redact(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
         return F.array_join(bound(F.substring(text, first + 1, last - first), part), "")
 
     end = lambda run: F.coalesce(F.array_max(F.transform(run, lambda s: s["end"])), F.lit(0))
-    pieces = carried(F.col("_spans"), piece, "struct<from:int,to:int,name:string,next:int>", end, F.greatest)
+    pieces = carried(F.col(spans_col), piece, "struct<from:int,to:int,name:string,next:int>", end, F.greatest)
     rest = lambda p: F.substring(text, F.element_at(p, -1)["next"] + 1, F.length(text))
     clean = bound(pieces, lambda p: F.concat(F.array_join(F.transform(runs(p), joined_run), ""), rest(p)))
     key = F.xxhash64(F.col(id_col), F.coalesce(text, F.lit("")))
-    joined = df.join(written(found, "redactions"), key == F.col("_key"), "left")
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(*df.columns)
+    joined = df.join(written(found, "redactions"), key == F.col(key_col), "left")
+    return joined.withColumn(text_col, F.when(F.col(spans_col).isNull(), text).otherwise(clean)).select(*df.columns)

@@ -22,6 +22,14 @@ def column(df: DataFrame, name: str) -> int:
     return df.columns.index(name)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def add_columns(
     df: DataFrame,
     text_col: str,

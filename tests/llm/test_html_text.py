@@ -39,6 +39,13 @@ def test_parts_in_containers_of_their_own_are_kept():
     assert main_text(page) == " ".join(["Title Lead by X", TEXT, TEXT, TEXT, "Note A short one."])
 
 
+@pytest.mark.parametrize("article", [f"<article><h1>Head</h1>{BODY}</article>", f"<div><h1>Head</h1>{BODY}</div>", f"<main><h1>Head</h1>{BODY}</main>"])
+def test_a_form_around_the_page_and_an_open_menu_do_not_lose_the_article(article):
+    search = "<form id='search'><label>Search all pages</label> <input></form>"
+    assert main_text(f"<body><form action='/' id='aspnetForm'><nav>{MENU}</nav>{article}<footer>F</footer></form></body>") == "Head " + TEXT
+    assert main_text(f"<body>{search}<nav>{MENU}{article}<footer>F</footer></body>") == "Head " + TEXT
+
+
 def test_long_comments_are_not_the_article():
     comments = "<article class='comment'><p>" + "A reader wrote this. " * 30 + "</p></article>"
     assert main_text(f"<body><div><h1>Head</h1>{BODY}</div><div id='comments'>{comments * 2}</div>") == "Head " + TEXT

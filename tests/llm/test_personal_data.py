@@ -75,6 +75,8 @@ def test_overlapping_spans_are_redacted_to_their_ends(spark):
     # Made-up address and card number; the card's match starts at the address's last digit.
     df = spark.createDataFrame([(1, "From 10.0.0.0 4111111111111111 on")], "doc_id long, text string")
     assert redact(df).first().text == "From <IP><CARD> on"
+    clash = df.selectExpr("*", "1 AS _key", "'x' AS _spans", "2 AS __key")
+    assert redact(clash).first() == (1, "From <IP><CARD> on", 1, "x", 2)
 
 
 def test_time_for_many_matches_in_one_text(spark):

@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, data_dir) and returns what the next one works on. run() writes every
 stage's result to the shared folder and reads it back, so a lost executor never costs an earlier stage.
+
+All stages keep columns that they don't know, whatever their names, and take a null text for an empty one. Rows that
+repeat are copies of one document, of which one stays. Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -11,13 +14,15 @@ from pyspark.sql import functions as F
 
 from memberlens.llm import bpe, decontamination, personal_data, quality, simhash
 from memberlens.llm.jobs import quality_model, table, tokenizer_path
+from memberlens.llm.rows import free_name
 from memberlens.llm.tables import written
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model takes for good ones."""
-    scored = quality.add_scores(docs, quality_model(spark, data_dir), score_col="_score")
-    return scored.filter("_score >= 0.5").select(*docs.columns)
+    score = free_name(docs, "_score")
+    scored = quality.add_scores(docs, quality_model(spark, data_dir), score_col=score)
+    return scored.filter(F.col(score) >= 0.5).select(*docs.columns)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

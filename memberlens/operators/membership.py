@@ -235,3 +235,33 @@ def retention_curve(status: DataFrame, max_offset: int = 60) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("eligible"), F.count("hit").alias("retained"))
         .withColumn("rate", F.col("retained") / F.col("eligible"))
     )
+
+
+def completed_status(status: DataFrame) -> DataFrame:
+    """One row per account and calendar day from its first snapshot on, with missing days filled from the latest one.
+
+    The rows of that snapshot are judged as if they described the day: an open membership goes on, and a
+    withdrawal that was booked ahead takes place on its date. Each snapshot is reduced to the newest open registration and
+    the booked withdrawals before it is laid out over the days until the next.
+    """
+    last_day = status.agg(F.max("dt")).scalar()
+    open_since = F.when(F.col("register_dt") > F.col("withdraw_dt"), F.col("register_dt"))
+    booked = F.when(F.col("withdraw_dt") >= F.col("dt"), F.struct("withdraw_dt", "register_dt"))
+    snapshots = (
+        normalize_status(status)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "dt")
+        .agg(F.max(open_since).alias("open_since"), F.collect_set(booked).alias("booked"))
+    )
+    following = F.lead("dt").over(Window.partitionBy("user_id").orderBy("dt"))
+    until = F.coalesce(F.date_sub(following, 1), last_day)
+    days = snapshots.withColumn("until", until).select("*", F.explode(F.sequence("dt", "until")).alias("day"))
+    leaving = F.filter("booked", lambda b: b["withdraw_dt"] == F.col("day"))
+    return days.withColumn("leaving", leaving).select(
+        F.col("day").alias("dt"),
+        "user_id",
+        (F.col("open_since").isNotNull() | (F.size("leaving") > 0)).alias("is_member"),
+        F.greatest("open_since", F.array_max(F.transform("leaving", lambda b: b["register_dt"]))).alias("register_dt"),
+        F.col("dt").alias("source_dt"),
+        (F.col("dt") < F.col("day")).alias("is_filled"),
+    )

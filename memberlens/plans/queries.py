@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import accounts, audiences, audits, billing, cohorts, engagement, journeys, membership, releases, revenue, sales, sketches
+from ..operators import accounts, audiences, audits, billing, cohorts, engagement, journeys, membership, recommendations, releases, revenue, sales, sketches
 from ..sources.tables import TABLES, scan_table
 
 
@@ -35,6 +35,11 @@ def member_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _members(spark, data_dir, with_month=True)
 
 
+def completed_member_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Membership of every account on every day, also where snapshots are missing."""
+    return membership.completed_status(_read(spark, data_dir, "member_status_daily"))
+
+
 def latest_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """One member row per user-day, keeping the newest registration."""
     return membership.latest_registration(_members(spark, data_dir))
@@ -392,3 +397,8 @@ def item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_item_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which an item earned far more or less than usual."""
     return sales.unusual_item_days(_read(spark, data_dir, "purchase_daily"))
+
+
+def personal_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten items for each buyer that it hasn't bought yet, learned from purchases up to two weeks before the last."""
+    return recommendations.recommend_items(_read(spark, data_dir, "purchase_daily"))

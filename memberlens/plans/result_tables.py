@@ -77,3 +77,13 @@ def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revenue and payers with every subtotal, the table behind the revenue dashboard."""
     return written(queries.revenue_cube(spark, data_dir), job_dir(spark, "revenue-cube"))
+
+
+def completed_member_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the completed membership history, partitioned by day."""
+    return written(queries.completed_member_status(spark, data_dir), job_dir(spark, "completed-status"), "dt")
+
+
+def personal_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the recommended items of every buyer."""
+    return written(queries.personal_recommendations(spark, data_dir), job_dir(spark, "recommendations"))

@@ -25,6 +25,7 @@ PLAIN_PIECE = re.compile(PLAIN)
 
 #: Bytes that a kept piece takes besides its characters, about.
 PIECE_BYTES = 200
+PART = 2_000_000
 
 
 class PieceEncoder:
@@ -36,7 +37,7 @@ class PieceEncoder:
     rare ones go, however many texts there are.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], special: Iterable[str] = (), limit: int = 96 << 20):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], special: Iterable[str] = (), limit: int = 32 << 20):
         self.encode_pieces = encode_pieces
         self.special = set(special)
         self.special_at = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
@@ -51,6 +52,17 @@ class PieceEncoder:
         return [piece for part in parts for piece in ([part] if part in self.special else PIECES.findall(part))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; pieces of about PART characters are in memory at a time, or those of one longer text."""
+        encoded, part, size = [], [], 0
+        for text in texts:
+            part.append(text)
+            size += len(text)
+            if size >= PART:
+                encoded += self.encode_part(part)
+                part, size = [], 0
+        return encoded + self.encode_part(part)
+
+    def encode_part(self, texts: list[str]) -> list[bytes]:
         cut = [self.cut(text) for text in texts]
         recent, earlier = self.recent, self.earlier
         missing = set().union(*cut).difference(recent)

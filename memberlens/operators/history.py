@@ -52,37 +52,73 @@ def with_current_flag(history: DataFrame, last_day: Column) -> DataFrame:
     return history.withColumn("is_current", F.col("valid_to") == last_day)
 
 
-def membership_change_events(status: DataFrame) -> DataFrame:
-    """``added`` and ``removed`` pairs between each user's consecutive snapshot days.
+def change_events(pairs: DataFrame) -> DataFrame:
+    """Pairs that a user's snapshot days add to, or drop from, the user's snapshot day before.
+
+    ``pairs`` has the distinct ``snapshot_pairs`` with two flags: ``fresh`` marks rows of a new
+    delivery, ``late`` rows of users whose earlier events may have changed. Only days with fresh
+    rows, and the days after them, give events: the rest stand as they are. Each such day of a
+    late user also gives a row without a change, so that a day left without events is known too.
 
-    The previous snapshot is the user's latest earlier day with rows. A pair is added on a day
-    when it did not appear on the user's previous snapshot day, and removed on the user's next
-    snapshot day when it does not appear there; both tests are equi-joins on the user, the
-    pair and the neighbouring day, so no set is collected per user.
+    A pair is added if it was last seen before the previous day, and removed on the next day if
+    it isn't seen there. All windows share one shuffle by user, whose pairs of dates are few.
     """
-    pairs = snapshot_pairs(status)
-    w = Window.partitionBy("user_id").orderBy("dt")
-    days = pairs.select("user_id", "dt").distinct()
-    neighbours = days.select("user_id", "dt", F.lag("dt").over(w).alias("prev_dt"), F.lead("dt").over(w).alias("next_dt"))
-    seen = pairs.withColumn("seen", F.lit(True))
-    with_days = pairs.join(neighbours, ["user_id", "dt"], "inner")
-    keys = ["user_id", *PAIR]
-
-    def present_on(day_col: str) -> DataFrame:
-        probe = with_days.select(*keys, "dt", F.col(day_col).alias("probe"))
-        hits = seen.select(*keys, F.col("dt").alias("probe"), "seen")
-        cond = [probe["user_id"] == hits["user_id"], probe["probe"] == hits["probe"]] + [
-            probe[c].eqNullSafe(hits[c]) for c in PAIR
-        ]
-        return probe.join(hits, cond, "left").select(probe["*"], hits["seen"])
-
-    added = present_on("prev_dt").where(F.col("seen").isNull()).select(*keys, "dt", F.lit("added").alias("change"))
-    removed = (
-        present_on("next_dt")
-        .where(F.col("probe").isNotNull() & F.col("seen").isNull())
-        .select(*keys, F.col("probe").alias("dt"), F.lit("removed").alias("change"))
+    day = F.unix_date("dt")
+    days, back = (Window.partitionBy("user_id").orderBy(o) for o in (day, -day))
+    same_pair = Window.partitionBy("user_id", *PAIR).orderBy("dt")
+    state = F.struct("dt", "fresh")
+    seen = pairs.select(
+        "*",
+        F.max("fresh").over(days.rangeBetween(0, 0)).alias("own"),
+        F.max(state).over(days.rangeBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.min(F.struct("dt", (~F.col("fresh")).alias("stale"))).over(back.rangeBetween(Window.unboundedPreceding, -1)).alias("after"),
+        F.coalesce(F.lag("dt").over(days) != F.col("dt"), F.lit(True)).alias("first"),
+        F.lag("dt").over(same_pair).alias("seen_before"),
+        F.lead("dt").over(same_pair).alias("seen_after"),
     )
-    return added.unionByName(removed).select("user_id", "dt", *PAIR, "change")
+    touched = F.col("own") | F.coalesce("before.fresh", F.lit(False))
+    added = touched & ~F.col("seen_before").eqNullSafe(F.col("before.dt")) | (touched & F.col("before").isNull())
+    removed = F.col("after").isNotNull() & (F.col("own") | ~F.col("after.stale")) & ~F.col("seen_after").eqNullSafe(F.col("after.dt"))
+    event = lambda dt, change, *pair: F.struct(F.col(dt).alias("dt"), *(p.alias(n) for p, n in zip(pair, PAIR)), F.lit(change).cast("string").alias("change"))
+    own_pair, no_pair = [F.col(c) for c in PAIR], [F.lit(None).cast("string")] * 2
+    found = F.array_compact(F.array(
+        F.when(added, event("dt", "added", *own_pair)),
+        F.when(removed, event("after.dt", "removed", *own_pair)),
+        F.when(touched & F.col("late") & F.col("first"), event("dt", None, *no_pair)),
+    ))
+    return seen.select("user_id", F.inline(found))
+
+
+def membership_change_events(status: DataFrame) -> DataFrame:
+    """``added`` and ``removed`` pairs between each user's consecutive snapshot days, over all of ``status``."""
+    return change_events(snapshot_pairs(status).withColumns({"fresh": F.lit(True), "late": F.lit(False)}))
+
+
+def known_pairs(latest: DataFrame, arrived: DataFrame, loaded: DataFrame) -> DataFrame:
+    """What ``change_events`` needs to know of all users when the snapshots ``arrived`` come in.
+
+    ``latest`` has each user's last snapshot day so far, which is enough for users whose new days
+    come after it. Only for the others are the snapshots ``loaded`` so far, new ones included, looked up.
+    """
+    new = snapshot_pairs(arrived)
+    last = latest.groupBy("user_id").agg(F.max("dt").alias("last"))
+    late = new.groupBy("user_id").agg(F.min("dt").alias("dt")).join(last, "user_id").where("dt <= last").select("user_id")
+    flagged = lambda df, fresh, is_late: df.select("user_id", "dt", *PAIR, F.lit(fresh).alias("fresh"), F.lit(is_late).alias("late"))
+    earlier = loaded.where(F.col("user_id").isNotNull()).join(late, "user_id", "left_semi")
+    rows = flagged(latest, False, False).union(flagged(new, True, False)).union(flagged(earlier, False, True))
+    return rows.groupBy("user_id", "dt", *PAIR).agg(F.max("fresh").alias("fresh"), F.max("late").alias("late"))
+
+
+def last_snapshots(pairs: DataFrame) -> DataFrame:
+    """The pairs of each user's last snapshot day."""
+    last = F.max("dt").over(Window.partitionBy("user_id"))
+    return pairs.withColumn("last", last).where("dt = last").select("user_id", "dt", *PAIR)
+
+
+def standing_events(updates: DataFrame) -> DataFrame:
+    """The events that count after all ``updates``: of each user's day, those of its last version."""
+    last = F.max("version").over(Window.partitionBy("user_id", "dt"))
+    return updates.withColumn("last", last).where("version = last AND change IS NOT NULL").select("user_id", "dt", *PAIR, "change")
 
 
 def day_state(status: DataFrame) -> DataFrame:

@@ -286,9 +286,45 @@ def membership_history_scd2(spark: SparkSession, data_dir: str, days_per_step: i
     )
 
 
-def membership_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Added and removed registration/withdrawal pairs between consecutive snapshots."""
-    return history.membership_change_events(scan_table(spark, data_dir, "member_status_daily"))
+# Change events
+
+LAST_SNAPSHOTS = "user_id long, dt date, register_dt string, withdraw_dt string"
+EVENT_UPDATES = "user_id long, dt date, register_dt string, withdraw_dt string, change string, version int"
+
+
+def publish_change_events(
+    spark: SparkSession, data_dir: str, out_dir: str, days_per_step: int = 1, max_steps: int | None = None
+) -> DataFrame:
+    """Publish the membership changes that each pending delivery day shows; returns the events that stand.
+
+    A step adds one version to the updates, with the events of every user's day that it changes.
+    These replace the events of the same user and day in earlier versions, so a late snapshot
+    corrects its own day and the next one. A version counts once it is logged together with its
+    delivery days: a stopped run writes it anew, and no event is lost or repeated.
+    """
+    source = scan_table(spark, data_dir, "member_status_daily")
+    updates, log = io.join_path(out_dir, "updates"), io.join_path(out_dir, "_progress")
+    done = io.finished_units(spark, log)
+    loaded = [_dt.date.fromisoformat(unit) for unit in done if not unit.startswith("version")]
+    version = len(done) - len(loaded)
+    for step in _batches(_pending(spark, source, log, None), days_per_step)[:max_steps]:
+        latest = io.read_or_empty(spark, _version_path(out_dir, "latest", version), LAST_SNAPSHOTS)
+        version += 1
+        loaded += step
+        arrived = source.where(F.col("ingest_date").isin(step))
+        known = history.known_pairs(latest, arrived, source.where(F.col("ingest_date").isin(loaded)))
+        history.change_events(known).write.mode("overwrite").parquet(f"{updates}/version={version}")
+        history.last_snapshots(known).write.mode("overwrite").parquet(_version_path(out_dir, "latest", version))
+        io.record_finished(spark, log, [f"version {version}", *(d.isoformat() for d in step)])
+    return history.standing_events(io.read_or_empty(spark, updates, EVENT_UPDATES).where(F.col("version") <= version))
+
+
+def membership_change_events(spark: SparkSession, data_dir: str, days_per_step: int = DAYS_PER_LOAD) -> DataFrame:
+    """Registration and withdrawal values that appear or disappear between an account's snapshots.
+
+    Catches up with all deliveries in a fresh folder, in steps of ``days_per_step`` delivery days.
+    """
+    return publish_change_events(spark, data_dir, job_dir(spark, "change-events"), days_per_step)
 
 
 # Revenue kept current by signed changes

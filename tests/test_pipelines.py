@@ -209,3 +209,41 @@ def test_revenue_changes_survive_a_stop(spark, folder, monkeypatch):
     for _, day, tier, change in whole:
         totals[day, tier] = totals.get((day, tier), 0) + change
     assert {(r.dt, r.tier): r.revenue for r in spark.read.parquet(revenue).collect()} == totals
+
+
+def changes_by_hand(rows):
+    """Set differences between each user's consecutive snapshot days."""
+    days = {}
+    for dt_, user, registered, _ in rows:
+        if user is not None:
+            days.setdefault(user, {}).setdefault(D(dt_), set()).add((registered, "NULL"))
+    found = []
+    for user, snapshots in days.items():
+        before = set()
+        for day, pairs in sorted(snapshots.items()):
+            found += [(user, day, *p, "added") for p in pairs - before] + [(user, day, *p, "removed") for p in before - pairs]
+            before = pairs
+    return sorted(found, key=str)
+
+
+def test_change_events_follow_late_snapshots_and_survive_a_stop(spark, tmp_path, monkeypatch):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "events")
+    rows = [
+        ("2018-04-01", 1, "a", "2018-04-01"), ("2018-04-01", 2, "a", "2018-04-01"), ("2018-04-01", None, "a", "2018-04-01"),
+        ("2018-04-04", 1, "b", "2018-04-04"), ("2018-04-04", 1, None, "2018-04-04"), ("2018-04-04", 2, "a", "2018-04-04"),
+        ("2018-04-02", 1, "b", "2018-04-05"), ("2018-04-02", 1, "b", "2018-04-05"), ("2018-04-02", 2, "c", "2018-04-05"),  # between two known days
+        ("2018-04-02", 2, "a", "2018-04-06"), ("2018-03-30", 1, "a", "2018-04-06"), ("2018-04-07", 3, "a", "2018-04-07"),
+        ("2018-04-04", 1, "a", "2018-04-08"),  # one more pair on a known day
+    ]
+    deliver(spark, folder, [r for r in rows if r[3] <= "2018-04-05"])
+    P.publish_change_events(spark, folder, out, max_steps=2)
+    with monkeypatch.context() as m:
+        m.setattr(io, "record_finished", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            P.publish_change_events(spark, folder, out)
+    got = P.publish_change_events(spark, folder, out, max_steps=0)
+    assert snapshot(got) == changes_by_hand([r for r in rows if r[3] <= "2018-04-04"])
+    deliver(spark, folder, rows)
+    assert snapshot(P.publish_change_events(spark, folder, out, days_per_step=2)) == changes_by_hand(rows)
+    assert snapshot(P.publish_change_events(spark, folder, out)) == changes_by_hand(rows)
+    assert snapshot(history.membership_change_events(scan_table(spark, folder, "member_status_daily"))) == changes_by_hand(rows)

@@ -10,7 +10,9 @@ so the unit that was in flight when a job stopped can simply run again.
 from __future__ import annotations
 
 import datetime as _dt
+import inspect
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
@@ -415,6 +417,25 @@ ALL_DELIVERIES = {
 }
 
 
+def build_reports(
+    spark: SparkSession, data_dir: str, windows: Mapping[str, Mapping[str, str | None]], share: bool = True
+) -> dict[str, DataFrame]:
+    """The reports named in ``windows``, each with the arguments given there.
+
+    Most reports start from the member days of the same deliveries. Where several do, these are
+    written once in the shared folder, and all of them read that table; without ``share`` nothing runs yet.
+    """
+    status_windows = {}
+    for name, window in windows.items():
+        arguments = {k: p.default for k, p in inspect.signature(REPORTS[name]).parameters.items()} | dict(window)
+        status_windows[name] = (arguments["start"], arguments["status_end" if "status_end" in arguments else "end"])
+    built = {
+        window: io.written(reports.member_days(spark, data_dir, *window), job_dir(spark, "report-member-days"))
+        for window, uses in Counter(status_windows.values()).items() if share and uses > 1
+    }
+    return {name: REPORTS[name](spark, data_dir, **window, members=built.get(status_windows[name])) for name, window in windows.items()}
+
+
 def refresh_reports(
     spark: SparkSession,
     data_dir: str,
@@ -431,14 +452,12 @@ def refresh_reports(
     """
     log = io.join_path(out_dir, "_progress")
     done = io.finished_units(spark, log)
-    paths = {}
-    for name in names or REPORTS:
-        window = dict((windows or {}).get(name, {}))
-        unit = json.dumps([run, name, window], sort_keys=True)
-        paths[name] = io.join_path(out_dir, run, name)
-        if unit not in done:
-            REPORTS[name](spark, data_dir, **window).write.mode("overwrite").parquet(paths[name])
-            io.record_finished(spark, log, unit)
+    chosen = {name: dict((windows or {}).get(name, {})) for name in names or REPORTS}
+    units = {name: json.dumps([run, name, window], sort_keys=True) for name, window in chosen.items()}
+    paths = {name: io.join_path(out_dir, run, name) for name in chosen}
+    for name, report in build_reports(spark, data_dir, {n: w for n, w in chosen.items() if units[n] not in done}).items():
+        report.write.mode("overwrite").parquet(paths[name])
+        io.record_finished(spark, log, units[name])
     return paths
 
 
@@ -472,9 +491,9 @@ def backfill_reports(
     """
     days = touched_days(spark, data_dir, since)
     results = []
-    for name in names or REPORTS:
+    windows = {name: ALL_DELIVERIES.get(name, {"start": None, "end": None}) for name in names or REPORTS}
+    for name, everything in build_reports(spark, data_dir, windows, share=bool(days)).items():
         path = io.join_path(out_dir, name)
-        everything = REPORTS[name](spark, data_dir, **ALL_DELIVERIES.get(name, {"start": None, "end": None}))
         column = DAILY_REPORTS.get(name)
         if days and column:
             fresh = everything.where(F.col(column).isin(days)).withColumn("day", F.col(column))

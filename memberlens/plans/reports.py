@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import month_start
 from ..functions.labels import NO_LOGIN, NO_LOGIN_ACTIVITY
 from ..operators import billing, cohorts, engagement, membership, releases, revenue
 from ..sources.tables import scan_partition_range, scan_until_now
@@ -31,29 +32,40 @@ def _status(spark: SparkSession, data_dir: str, start: DateLike, end: DateLike)
     return scan_partition_range(spark, data_dir, "member_status_daily", start, end)
 
 
+def member_days(
+    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = WINDOW_END, built: DataFrame | None = None
+) -> DataFrame:
+    """Member days of the statuses delivered in a window.
+
+    The reports take them as ``members`` if they are already ``built`` for the report's own status
+    window, so that a refresh builds them once for all reports.
+    """
+    return membership.member_days(_status(spark, data_dir, start, end), with_month=False) if built is None else built
+
+
 def members_by_registration_day(
-    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = WINDOW_END
+    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = WINDOW_END, members: DataFrame | None = None
 ) -> DataFrame:
     """Member rows per day and registration date: the membership stock, not a running total."""
-    members = membership.member_days(_status(spark, data_dir, start, end), with_month=False)
+    members = member_days(spark, data_dir, start, end, members)
     return members.groupBy("dt", "register_dt").agg(F.count("user_id").alias("accumulation_gold_uu"))
 
 
 def new_members_by_segment(
-    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = WINDOW_END
+    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = WINDOW_END, members: DataFrame | None = None
 ) -> DataFrame:
     """Registrations per registration date by the lowest segment seen on their member days."""
-    members = membership.member_days(_status(spark, data_dir, start, end), with_month=False)
+    members = member_days(spark, data_dir, start, end, members)
     segments = scan_partition_range(spark, data_dir, "segment_daily", start, end)
     lowest = engagement.lowest_segment_per_registration(members, segments, NO_LOGIN)
     return lowest.groupBy("register_dt", "user_cluster").agg(F.count("user_id").alias("new_gold_uu"))
 
 
 def cohort_member_days(
-    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = WINDOW_END
+    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = WINDOW_END, members: DataFrame | None = None
 ) -> DataFrame:
     """Member-days per activity month and registration month, beside the previous month."""
-    return cohorts.cohort_member_days(membership.member_days(_status(spark, data_dir, start, end)))
+    return cohorts.cohort_member_days(member_days(spark, data_dir, start, end, members).withColumn("month_dt", month_start("dt")))
 
 
 def cohort_unique_members(
@@ -69,9 +81,10 @@ def cohort_purchase_revenue(
     start: DateLike = WINDOW_START,
     status_end: DateLike = WINDOW_END,
     purchase_end: DateLike = SHORT_WINDOW_END,
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """Member purchase revenue per activity month and cohort, beside the previous cohort."""
-    members = membership.member_days(_status(spark, data_dir, start, status_end), with_month=False)
+    members = member_days(spark, data_dir, start, status_end, members)
     purchases = scan_partition_range(spark, data_dir, "purchase_daily", start, purchase_end)
     return cohorts.cohort_purchase_revenue(members, purchases)
 
@@ -123,14 +136,14 @@ def revenue_entries(members: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def daily_revenue_by_tier(
-    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = WINDOW_END
+    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = WINDOW_END, members: DataFrame | None = None
 ) -> DataFrame:
     """Fee and purchase revenue with payer counts per day, tier and raw segment.
 
     Each entry counts once per member row and once per segment row of its user-day; segment
     rows are counted per raw label before the join and the product is applied as a weight.
     """
-    members = membership.member_days(_status(spark, data_dir, start, end), with_month=False)
+    members = member_days(spark, data_dir, start, end, members)
     purchases = scan_partition_range(spark, data_dir, "purchase_daily", start, end)
     segments = scan_partition_range(spark, data_dir, "segment_daily", start, end)
     labels = segments.groupBy("user_id", "dt", "user_cluster").agg(F.count(F.lit(1)).alias("s"))
@@ -146,7 +159,7 @@ def daily_revenue_by_tier(
 
 
 def member_purchase_share(
-    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = SHORT_WINDOW_END
+    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = SHORT_WINDOW_END, members: DataFrame | None = None
 ) -> DataFrame:
     """Daily numerator and denominator of the members' pay-per-use share, as originally computed.
 
@@ -154,7 +167,7 @@ def member_purchase_share(
     and both columns hold the member purchases, each weighted by ``k`` member rows and ``s``
     segment rows of its user-day. ``pay_per_use_rate`` computes the share as documented.
     """
-    members = membership.member_days(_status(spark, data_dir, start, end), with_month=False)
+    members = member_days(spark, data_dir, start, end, members)
     purchases = scan_partition_range(spark, data_dir, "purchase_daily", start, end)
     segments = scan_partition_range(spark, data_dir, "segment_daily", start, end)
     k = members.groupBy("user_id", "dt").agg(F.count(F.lit(1)).alias("k"))
@@ -180,7 +193,7 @@ def pay_per_use_rate(
 
 
 def daily_activity_by_tier(
-    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = WINDOW_END
+    spark: SparkSession, data_dir: str, start: DateLike = WINDOW_START, end: DateLike = WINDOW_END, members: DataFrame | None = None
 ) -> DataFrame:
     """Active users, action counts and spend per day, action type, tier and normalized segment.
 
@@ -189,7 +202,7 @@ def daily_activity_by_tier(
     ``(dt, action_type, user_id, user_cluster)``, which makes the plain count of users equal to
     the distinct count; both come from one aggregation.
     """
-    members = membership.member_days(_status(spark, data_dir, start, end), with_month=False)
+    members = member_days(spark, data_dir, start, end, members)
     actions = scan_partition_range(spark, data_dir, "action_daily", start, end)
     segments = scan_partition_range(spark, data_dir, "segment_daily", start, end)
     spend = scan_partition_range(spark, data_dir, "spend_daily", start, end)
@@ -210,6 +223,7 @@ def purchase_release_detail(
     start: DateLike = WINDOW_START,
     status_end: DateLike = WINDOW_END,
     as_of: DateLike = None,
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """Every purchase row with buyer tier, segment, release age and age bucket.
 
@@ -217,7 +231,7 @@ def purchase_release_detail(
     Purchases and segments are read until now (or ``as_of``), statuses over the usual window,
     so purchases after the last scanned status day are all ``free``.
     """
-    members = membership.member_days(_status(spark, data_dir, start, status_end), with_month=False)
+    members = member_days(spark, data_dir, start, status_end, members)
     purchases = scan_until_now(spark, data_dir, "purchase_daily", start, as_of)
     segments = scan_until_now(spark, data_dir, "segment_daily", start, as_of)
     member_keys = members.where(F.col("user_id").isNotNull()).select("user_id", "dt", F.col("user_id").alias("gold_user_id"))

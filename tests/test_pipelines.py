@@ -247,3 +247,12 @@ def test_change_events_follow_late_snapshots_and_survive_a_stop(spark, tmp_path,
     assert snapshot(P.publish_change_events(spark, folder, out, days_per_step=2)) == changes_by_hand(rows)
     assert snapshot(P.publish_change_events(spark, folder, out)) == changes_by_hand(rows)
     assert snapshot(history.membership_change_events(scan_table(spark, folder, "member_status_daily"))) == changes_by_hand(rows)
+
+
+def test_a_refresh_reads_the_statuses_once_per_window(spark, folder, monkeypatch):
+    scans, build = [], reports._status
+    monkeypatch.setattr(reports, "_status", lambda *a: scans.append(a[2:]) or build(*a))
+    paths = P.refresh_reports(spark, folder, job_dir(spark, "refresh"), "today")
+    assert sorted(scans) == [(reports.WINDOW_START, reports.SHORT_WINDOW_END), (reports.WINDOW_START, reports.WINDOW_END)]
+    for name, path in paths.items():
+        assert same(spark.read.parquet(path), P.REPORTS[name](spark, folder)), name

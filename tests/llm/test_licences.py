@@ -57,6 +57,40 @@ def test_notices_within_paragraphs(model):
         assert set(model.notices(paragraph)) == families, paragraph
 
 
+@pytest.mark.parametrize("sentence, family", [
+    ("This library is MIT licensed.", "mit"),
+    ("This tool is free software under the GNU Affero General Public License, version 3 or later.", "agpl"),
+    ("The plugin is made available under the Eclipse Public License 2.0.", "epl"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted.", "isc"),
+    ("Dieser Artikel ist lizenziert unter einer Creative Commons Namensnennung 4.0 International Lizenz.", "cc-by"),
+    ("The whole project is available under the terms of the BSD license.", "bsd"),
+    ("You can have it under the terms of the GNU GPL.", "gpl"),
+    ("Source code is released under the Apache License 2.0.", "apache-2.0"),
+    ("This package is released under the Mozilla Public License, version 2.0.", "mpl-2.0"),
+    ("This program is licensed under the GNU Lesser General Public License, version 3.", "lgpl"),
+])
+def test_unseen_wordings(model, sentence, family):
+    assert set(model.notices(sentence)) == {family}
+
+
+@pytest.mark.parametrize("sentence", [
+    # Licences that the classifier has never seen.
+    "Licensed under the European Union Public Licence, version 1.2.",
+    "This work is licensed under the Artistic License, version 2.0.",
+    "Released under the Microsoft Public License.",
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    "Licensed under the Academic Free License version 3.0.",
+    "This program is licensed under the Common Development and Distribution License, version 1.0.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "You should have received a copy of the Artistic License along with this program.",
+    # Licences that don't apply.
+    "This is not licensed under the Apache License, Version 2.0.",
+    "The code is no longer released under the MIT License.",
+])
+def test_other_licences_stay_unknown(model, sentence):
+    assert model.notices(sentence) == {}
+
+
 def test_documents_with_notices(spark, model):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     lines = {

@@ -76,13 +76,13 @@ def test_unseen_wordings(model, sentence, family):
 @pytest.mark.parametrize("sentence", [
     # Licences that the classifier has never seen.
     "Licensed under the European Union Public Licence, version 1.2.",
-    "This work is licensed under the Artistic License, version 2.0.",
+    "This work is licensed under the Zope Public License, version 2.1.",
     "Released under the Microsoft Public License.",
     "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
     "Licensed under the Academic Free License version 3.0.",
     "This program is licensed under the Common Development and Distribution License, version 1.0.",
     "Distributed under the Boost Software License, Version 1.0.",
-    "You should have received a copy of the Artistic License along with this program.",
+    "You should have received a copy of the Open Software License along with this program.",
     # Licences that don't apply.
     "This is not licensed under the Apache License, Version 2.0.",
     "The code is no longer released under the MIT License.",

@@ -25,15 +25,20 @@ ALL_FILES = 1_000_000
 def replay(spark: SparkSession, data_dir: str, tables: list[str], run: Callable[..., object], days_per_step: int = DAYS_PER_STEP) -> None:
     """Land the deliveries of ``tables`` in order, and call ``run`` with the landing folders after each step.
 
-    An empty table has no delivery days; ``run`` is then called once, over empty folders.
+    Each table is read and laid out by delivery day once; a step then moves the folders of its days to
+    the landing folder. An empty table has no delivery days; ``run`` is then called once, over empty folders.
     """
-    stored = [scan_table(spark, data_dir, table) for table in tables]
-    folders = [io.join_path(job_dir(spark, "deliveries"), table) for table in tables]
-    days = sorted({day for df in stored for day in io.delivery_days(df)})
+    top = job_dir(spark, "deliveries")
+    stored, folders = ([io.join_path(top, kind, table) for table in tables] for kind in ("stored", "landed"))
+    days = set()
+    for table, folder in zip(tables, stored):
+        df = scan_table(spark, data_dir, table)
+        days.update(io.delivery_days(df))
+        io.append_partitions(df.hint("rebalance", F.col("ingest_date")), folder, "ingest_date")
+    days = sorted(days)
     for at in range(0, max(len(days), 1), days_per_step):
-        for df, folder in zip(stored, folders):
-            step = df.where(F.col("ingest_date").isin(days[at : at + days_per_step]))
-            io.append_partitions(step.hint("rebalance", F.col("ingest_date")), folder, "ingest_date")
+        for source, folder in zip(stored, folders):
+            io.move_partitions(spark, source, folder, "ingest_date", days[at : at + days_per_step])
         run(*folders)
 
 

@@ -84,3 +84,26 @@ def test_late_rows_revise_alerts(spark, tmp_path):
 def test_no_deliveries(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path / "t"), {})
     assert set(SCHEMAS) and replays.streaming_dormancy_alerts(spark, folder).collect() == []
+
+
+@pytest.mark.parametrize(
+    "table, stream",
+    [
+        ("action_daily", jobs.stream_action_totals),
+    ],
+)
+def test_tables_are_the_only_state(spark, folder, table, stream):
+    """What a stream knows grows with its input, so it is kept in tables and not in the tasks' memory."""
+    out = job_dir(spark, "stateless")
+    replays.replay(spark, folder, [table], lambda landing: stream(spark, landing, out, replays.ALL_FILES), days_per_step=60)
+    assert os.path.exists(os.path.join(out, "_checkpoint", "offsets"))
+    assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
+
+
+def test_replay_lands_each_delivery_once_and_in_order(spark, folder):
+    landed = []
+    count = lambda status: landed.append({(r.ingest_date, r["count"]) for r in spark.read.parquet(status).groupBy("ingest_date").count().collect()})
+    replays.replay(spark, folder, ["member_status_daily"], count, days_per_step=40)
+    stored = spark.read.parquet(os.path.join(folder, "member_status_daily.parquet")).groupBy("ingest_date").count().collect()
+    stored = sorted((r.ingest_date, r["count"]) for r in stored)
+    assert [sorted(rows) for rows in landed] == [stored[:at] for at in (*range(40, len(stored), 40), len(stored))]

@@ -14,6 +14,7 @@ from memberlens.plans import queries, reports, result_tables
 from memberlens.session import job_dir, shared_dir
 from memberlens.sources import io
 from memberlens.sources.tables import SCHEMAS, scan_table
+from tables import d
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +84,25 @@ def test_member_days_resume_after_stop_and_crash(spark, folder, tmp_path):
     assert same(got, membership.member_days(source.drop("ingest_date")))
 
 
+@pytest.mark.parametrize("sent", [0, 3, 1000])
+def test_late_member_rows_are_added_once(spark, tmp_path, monkeypatch, sent):
+    """Copies of stored rows add nothing, whether their days take part whole or by the late rows' copies alone."""
+    monkeypatch.setattr(P, "LATE_ROWS_SENT", sent)
+    table = str(tmp_path / "member_days")
+    row = lambda day, user, came, register="2018-01-01", withdraw="NULL": (d(day), user, register, withdraw, d(came))
+    deliveries = [
+        [row("04-01", 1, "04-01"), row("04-01", None, "04-01"), row("04-02", 1, "04-01"), row("04-02", 4, "04-01", None, "2018-04-02")],
+        [row("04-01", 1, "04-03"), row("04-01", None, "04-03"), row("04-01", 2, "04-03"), row("04-02", 4, "04-03", None, "2018-04-02"),
+         row("04-03", 1, "04-03"), row("04-03", 1, "04-03")],
+        [row("04-02", 3, "04-04"), row("04-03", 1, "04-04")],
+    ]
+    for rows in deliveries:
+        P.update_member_days(spark, spark.createDataFrame(rows, SCHEMAS["member_status_daily"]), table)
+    got = spark.read.schema(P.MEMBER_DAY_SCHEMA).parquet(table).select(*P.MEMBER_DAY_COLUMNS)
+    everything = spark.createDataFrame(sum(deliveries, []), SCHEMAS["member_status_daily"])
+    assert got.count() == 7 and same(got, membership.member_days(everything))
+
+
 def test_state_merge_is_idempotent_and_order_free(spark, folder, tmp_path):
     status = scan_table(spark, folder, "member_status_daily")
     days = io.delivery_days(status)

@@ -161,17 +161,20 @@ def shared_buyers(bought: DataFrame, block: int = 1000) -> DataFrame:
     """(item_id, companion_id, shared_buyers) for each two items with common buyers, the smaller id first.
 
     ``bought`` has each user_id and item_id once. The items of an account that has over ``block`` of them
-    are dealt out to several tasks, each of which meets all of the account's items.
+    are dealt out to several tasks, each of which meets all of the account's items. Numbers that describe an item, in further
+    columns of ``bought``, come along for both items, those of the second under names that begin with companion.
     """
+    facts = [c for c in bought.columns if c not in ("user_id", "item_id")]
     blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("user_id")) / block)
     sized = bought.withColumn("blocks", blocks)
-    dealt = sized.select("user_id", "item_id", F.pmod(F.xxhash64("item_id"), F.col("blocks")).alias("part"))
-    others = sized.select("user_id", F.col("item_id").alias("companion_id"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("part"))
+    dealt = sized.select("user_id", "item_id", *facts, F.pmod(F.xxhash64("item_id"), F.col("blocks")).alias("part"))
+    companion = [F.col(c).alias(f"companion_{c}") for c in facts]
+    others = sized.select("user_id", F.col("item_id").alias("companion_id"), *companion, F.explode(F.expr("sequence(0L, blocks - 1)")).alias("part"))
     return (
         dealt.join(others, ["user_id", "part"])
         .where("item_id < companion_id")
         .groupBy("item_id", "companion_id")
-        .agg(F.count(F.lit(1)).alias("shared_buyers"))
+        .agg(F.count(F.lit(1)).alias("shared_buyers"), *(F.max(c).alias(c) for f in facts for c in (f, f"companion_{f}")))
     )
 
 

@@ -44,3 +44,11 @@ def test_audiences_decide_between_items_of_equal_rank(spark):
     rows = [(d("04-01"), u, n, i, 100, None, d("04-01")) for n, (u, i) in enumerate(bought)] + [(d("05-01"), 14, 99, 30, 100, None, d("05-01"))]
     first = {r.user_id: r.item_id for r in recommend_items(spark.createDataFrame(rows, PURCHASES)).where("item_rank = 1").collect()}
     assert first[12] == 20 and first.keys() == set(range(1, 13))
+
+
+def test_offered_items_are_shuffled_once(spark):
+    """All that is offered to an account meets in one shuffle, and is added up and ranked there."""
+    rows = [(d("04-01"), u, u, i, 100, None, d("04-01")) for u, i in ((1, 10), (2, 10), (2, 11))]
+    plan = recommend_items(spark.createDataFrame(rows, PURCHASES), held_back_days=0)._jdf.queryExecution().executedPlan().toString()
+    first = next(line for line in plan.splitlines() if "Exchange" in line)
+    assert "REPARTITION_BY_NUM" in first

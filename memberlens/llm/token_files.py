@@ -25,6 +25,8 @@ from memberlens.llm.pieces import PieceEncoder
 from memberlens.llm.rows import bound_batches
 
 PER_BATCH = 256  # sequences
+#: Bytes of frequent pieces that a worker keeps in either generation. With less, those of a varied corpus are encoded again and again.
+PIECES_KEPT = 128 << 20
 
 
 @lru_cache(maxsize=2)
@@ -58,7 +60,7 @@ def library_encoder(path: str) -> PieceEncoder:
             return one_by_one(pieces)
         return [ids for at in range(0, len(pieces), 1000) for ids in joined(pieces[at : at + 1000])]
 
-    return PieceEncoder(encode, [t.content for t in library.get_added_tokens_decoder().values()])
+    return PieceEncoder(encode, [t.content for t in library.get_added_tokens_decoder().values()], PIECES_KEPT)
 
 
 def sequence_schema(length: int, wide: bool) -> pa.Schema:
@@ -121,15 +123,13 @@ def write_sequences(
             return
         encoder = library_encoder(tokenizer_path)
         name = f"sequences-{TaskContext.get().partitionId():06d}.arrow"
-        end = np.array([end_id], dtype="<u4")
+        end = np.array([end_id], dtype="<u4").tobytes()
         with whole_file(f"{path}/{name}") as out:
             writer, first = SequenceWriter(out, length, wide), 0
             while batch is not None:
-                counts = []
-                for ids in encoder.encode([text or "" for text in batch.column(1).to_pylist()]):
-                    writer.add(np.concatenate([np.frombuffer(ids, "<u4"), end]))
-                    counts.append(len(ids) // 4 + 1)
-                n = np.array(counts, dtype=np.int64)
+                encoded = encoder.encode([text or "" for text in batch.column(1).to_pylist()])
+                writer.add(np.frombuffer(end.join([*encoded, b""]), "<u4"))
+                n = np.array([len(ids) // 4 + 1 for ids in encoded], dtype=np.int64)
                 starts = first + np.cumsum(n) - n
                 first += int(n.sum())
                 yield pa.RecordBatch.from_arrays(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, week_start
 from ..functions.labels import FEED_SEGMENTS, KNOWN_SEGMENTS, NO_LOGIN, NO_LOGIN_ACTIVITY, OTHER_LABEL, normalize_segment, segment_name, segment_rank
-from .billing import member_user_days
+from .billing import member_user_days, per_user_day
 
 
 def attach_segment(df: DataFrame, segments: DataFrame, day_col: str = "dt") -> DataFrame:
@@ -151,10 +151,10 @@ def dormant_members(status: DataFrame, members: DataFrame, segments: DataFrame,
 
 def weekly_active_users_by_tier(actions: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct active accounts and actions per Monday-started week and tier."""
-    active = actions.where(F.col("user_id").isNotNull() & (F.col("action_count") > 0))
-    per_day = active.groupBy("user_id", "dt").agg(F.sum("action_count").alias("actions"))
+    active = actions.where(F.col("action_count") > 0).select("user_id", "dt", "action_count")
     return (
-        per_day.join(member_user_days(members), ["user_id", "dt"], "left")
+        per_user_day(F.sum("action_count").alias("actions"), active=active, member=members.select("user_id", "dt"))
+        .where("active")
         .groupBy(
             week_start("dt").alias("week"),
             F.when(F.col("member").isNotNull(), F.lit("gold")).otherwise(F.lit("free")).alias("user_flag"),

@@ -53,3 +53,11 @@ def test_repeated_snapshot_rows_combine_before_the_shuffle(spark, data_root):
 @pytest.mark.parametrize("job", [queries.latest_registration, queries.lowest_segment_per_registration, reports.new_members_by_segment])
 def test_minima_and_maxima_need_no_sort(spark, data_root, job):
     assert "SortAggregate" not in plan_text(job(spark, os.path.join(data_root, "sf0.001")))
+
+
+@pytest.mark.parametrize("job", [
+    queries.weekly_active_users_by_tier,
+], ids=lambda j: j.__name__)
+def test_user_days_meet_in_one_aggregate(spark, data_root, job):
+    """No join holds sorted copies of whole tables of user-days."""
+    assert "Join" not in plan_text(job(spark, os.path.join(data_root, "sf0.001")))

@@ -92,10 +92,9 @@ def attach_daily_spend(totals: DataFrame, spend: DataFrame) -> DataFrame:
 
 def member_login_rate(members: DataFrame, segments: DataFrame) -> DataFrame:
     """Per day, members, members with any segment row (a login) and the share."""
-    logins = segments.where(F.col("user_id").isNotNull()).select("user_id", "dt").distinct().withColumn("login", F.lit(True))
     return (
-        member_user_days(members)
-        .join(logins, ["user_id", "dt"], "left")
+        per_user_day(member=members.select("user_id", "dt"), login=segments.select("user_id", "dt"))
+        .where("member")
         .groupBy("dt")
         .agg(F.count(F.lit(1)).alias("members"), F.count("login").alias("logged_in"))
         .withColumn("rate", F.col("logged_in") / F.col("members"))

@@ -164,12 +164,17 @@ def weekly_active_users_by_tier(actions: DataFrame, members: DataFrame) -> DataF
 
 def spend_by_segment_tier(spend: DataFrame, members: DataFrame, segments: DataFrame) -> DataFrame:
     """Daily spend by tier and the user-day's smallest normalized segment, once per spend row."""
-    rows = spend.where(F.col("user_id").isNotNull())
-    per_day = rows.groupBy("user_id", "dt").agg(F.sum("spend").alias("spend"), F.sum("spend_coin").alias("spend_coin"))
-    labels = lowest_label_per_user_day(segments, NO_LOGIN_ACTIVITY)
+    per_day = per_user_day(
+        F.sum("spend").alias("spend"),
+        F.sum("spend_coin").alias("spend_coin"),
+        F.min("rank").alias("rank"),
+        spender=spend.select("user_id", "dt", "spend", "spend_coin"),
+        member=members.select("user_id", "dt"),
+        login=segments.select("user_id", "dt", segment_rank("user_cluster").alias("rank")),
+    )
     return (
-        per_day.join(member_user_days(members), ["user_id", "dt"], "left")
-        .join(labels, ["user_id", "dt"], "left")
+        per_day.where("spender")
+        .withColumn("user_cluster", segment_name("rank", NO_LOGIN_ACTIVITY))
         .groupBy(
             "dt",
             F.when(F.col("member").isNotNull(), F.lit("gold")).otherwise(F.lit("free")).alias("user_flag"),

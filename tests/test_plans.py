@@ -60,6 +60,7 @@ def test_minima_and_maxima_need_no_sort(spark, data_root, job):
     queries.member_login_rate,
     queries.spend_by_segment_tier,
     queries.coin_share_by_tier,
+    queries.payer_conversion_rate,
 ], ids=lambda j: j.__name__)
 def test_user_days_meet_in_one_aggregate(spark, data_root, job):
     """No join holds sorted copies of whole tables of user-days."""

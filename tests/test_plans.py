@@ -65,3 +65,7 @@ def test_minima_and_maxima_need_no_sort(spark, data_root, job):
 def test_user_days_meet_in_one_aggregate(spark, data_root, job):
     """No join holds sorted copies of whole tables of user-days."""
     assert "Join" not in plan_text(job(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_member_flows_need_no_full_join(spark, data_root):
+    assert "FullOuter" not in plan_text(queries.daily_member_flows(spark, os.path.join(data_root, "sf0.001")))

@@ -100,7 +100,7 @@ def known_pairs(latest: DataFrame, arrived: DataFrame, loaded: DataFrame) -> Dat
     ``latest`` has each user's last snapshot day so far, which is enough for users whose new days
     come after it. Only for the others are the snapshots ``loaded`` so far, new ones included, looked up.
     """
-    new = snapshot_pairs(arrived)
+    new = arrived.where(F.col("user_id").isNotNull())  # copies go in the aggregate below
     last = latest.groupBy("user_id").agg(F.max("dt").alias("last"))
     late = new.groupBy("user_id").agg(F.min("dt").alias("dt")).join(last, "user_id").where("dt <= last").select("user_id")
     flagged = lambda df, fresh, is_late: df.select("user_id", "dt", *PAIR, F.lit(fresh).alias("fresh"), F.lit(is_late).alias("late"))

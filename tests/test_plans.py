@@ -2,6 +2,7 @@
 Cartesian products anywhere."""
 
 import os
+import re
 
 import pytest
 
@@ -69,3 +70,14 @@ def test_user_days_meet_in_one_aggregate(spark, data_root, job):
 
 def test_member_flows_need_no_full_join(spark, data_root):
     assert "FullOuter" not in plan_text(queries.daily_member_flows(spark, os.path.join(data_root, "sf0.001")))
+
+
+@pytest.mark.parametrize("job", [
+    queries.multi_registration_days,
+], ids=lambda j: j.__name__)
+def test_snapshots_are_grouped_by_month(spark, data_root, job):
+    """No task holds a row for every user-day of the snapshots; a month's days share one."""
+    keys = [line for line in plan_text(job(spark, os.path.join(data_root, "sf0.001"))).splitlines() if line.startswith("Keys")]
+    assert keys
+    for line in keys:
+        assert not (re.search(r"\bdt#", line) and re.search(r"\bregister_dt#", line)), line

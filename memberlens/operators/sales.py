@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, parse_ymd
 from ..session import shared_dir
-from .billing import distinct_purchases, left_join_users, member_user_days, purchase_tier
+from .billing import distinct_purchases, left_join_users, purchase_tier
+from .months import has_day, user_months
 from .releases import bucket_release_age, release_age
 
 
@@ -125,11 +126,10 @@ def purchase_frequency_distribution(purchases: DataFrame) -> DataFrame:
 
 def release_bucket_revenue(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Monthly purchases and revenue by release-age bucket and buyer tier."""
-    p = bucket_release_age(release_age(distinct_purchases(purchases)))
-    tiered = left_join_users(p, ["user_id", "dt"], member_user_days(members)).withColumn(
-        "is_member", F.col("member").isNotNull()
-    )
-    return tiered.groupBy(month_start("dt").alias("month"), "relese_period", purchase_tier().alias("user_flag")).agg(
+    p = bucket_release_age(release_age(distinct_purchases(purchases))).withColumn("month", month_start("dt"))
+    known = user_months(members.where(F.col("user_id").isNotNull()))
+    tiered = left_join_users(p, ["user_id", "month"], known).withColumn("is_member", has_day("days", "dt"))
+    return tiered.groupBy("month", "relese_period", purchase_tier().alias("user_flag")).agg(
         F.count("purchase_id").alias("purchases"), F.coalesce(F.sum("payment_amount"), F.lit(0)).alias("revenue")
     )
 

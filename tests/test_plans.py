@@ -74,6 +74,7 @@ def test_member_flows_need_no_full_join(spark, data_root):
 
 @pytest.mark.parametrize("job", [
     queries.multi_registration_days,
+    queries.release_bucket_revenue,
     queries.status_quality_summary,
 ], ids=lambda j: j.__name__)
 def test_snapshots_are_grouped_by_month(spark, data_root, job):

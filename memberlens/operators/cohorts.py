@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
 from ..functions.labels import NO_LOGIN, normalize_segment
-from .billing import MONTHLY_FEE, billing_date, daily_purchase_totals, member_user_days
-from .membership import latest_registration, member_days
+from .billing import MONTHLY_FEE, daily_purchase_totals, member_user_days
+from .membership import member_days
+from .months import has_day, latest_registration_months
 from .revenue import member_month_revenue
 
 
@@ -78,21 +79,15 @@ def cohort_total_revenue(members: DataFrame, purchases: DataFrame, fee: int = MO
     """Fees plus member purchases per activity month and cohort, beside the previous month.
 
     One member row is kept per user-day (newest registration) so that nothing is counted twice;
-    a fee keeps the cohort of the row that produced it. Rows without a user pay no fee.
+    a registration pays one fee in every month with such a day. Rows without a user pay no fee.
     """
-    kept = latest_registration(members.where(F.col("user_id").isNotNull()))
-    fees = (
-        kept.select("user_id", billing_date().alias("date_pay"), "register_dt")
-        .distinct()
-        .select("date_pay", "register_dt", F.lit(fee).cast("long").alias("amount"))
-    )
-    totals = daily_purchase_totals(purchases.where(F.col("user_id").isNotNull()))
-    bought = totals.join(kept.select("user_id", "dt", "register_dt"), ["user_id", "dt"], "inner").select(
-        F.col("dt").alias("date_pay"), "register_dt", F.col("payment").alias("amount")
-    )
+    kept = latest_registration_months(members.where(F.col("user_id").isNotNull()))
+    fees = kept.select("month", "register_dt", F.lit(fee).cast("long").alias("amount"))
+    totals = daily_purchase_totals(purchases.where(F.col("user_id").isNotNull())).withColumn("month", month_start("dt"))
+    bought = totals.join(kept, ["user_id", "month"]).where(has_day("days", "dt")).select("month", "register_dt", F.col("payment").alias("amount"))
     rolled = (
         fees.unionByName(bought)
-        .groupBy(month_start("date_pay").alias("month_pay"), month_start("register_dt").alias("month_register"))
+        .groupBy(F.col("month").alias("month_pay"), month_start("register_dt").alias("month_register"))
         .agg(F.sum("amount").alias("payment"))
     )
     return cohort_baseline(rolled, "payment", "month_register", "month_pay", "month_pay", "month_register", "lag_payment")

@@ -74,6 +74,7 @@ def test_member_flows_need_no_full_join(spark, data_root):
 
 @pytest.mark.parametrize("job", [
     queries.multi_registration_days,
+    reports.revenue_report_reconciliation,
     reports.cohort_total_revenue,
     queries.release_bucket_revenue,
     queries.status_quality_summary,

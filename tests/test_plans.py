@@ -74,6 +74,7 @@ def test_member_flows_need_no_full_join(spark, data_root):
 
 @pytest.mark.parametrize("job", [
     queries.multi_registration_days,
+    queries.retention_curve,
     reports.pay_per_use_rate,
     reports.revenue_report_reconciliation,
     reports.cohort_total_revenue,

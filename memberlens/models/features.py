@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
+from ..operators.months import day_bit
 
 # Action types of the action feed, each summed into its own feature column.
 ACTION_TYPES = ("view", "read", "click", "search", "bookmark", "download", "share", "review")
+# Bits 1 to 15: the days of a month's first half.
+FIRST_HALF = (1 << 16) - 2
 
 
 def _type_sums(prefix: str = "n_") -> list[Column]:
@@ -22,42 +25,36 @@ def monthly_activity(actions: DataFrame, spend: DataFrame) -> DataFrame:
     """Per ``(user_id, month)``: action counts by type, rows, active days, spend and coin spend.
 
     Shares of active days are taken over the days of the calendar month. Every value comes from
-    the account's own rows of that month. Rows are summed by day first, so no row is copied for a
-    distinct count.
+    the account's own rows of that month. Its days are collected as bits of one number, so one
+    aggregate per table counts them without a distinct count.
     """
-    day = F.dayofmonth("dt")
+    month, day, days_seen = month_start("dt").alias("month"), F.dayofmonth("dt"), F.bit_or(day_bit())
     place = F.array_position(F.array(*map(F.lit, ACTION_TYPES)), F.col("action_type"))  # 0 for other types
-    sums = [f"n_{t}" for t in ACTION_TYPES] + ["action_rows", "actions"]
+    early = F.col("days").bitwiseAND(F.lit(FIRST_HALF))
     acts = (
         actions.where(F.col("user_id").isNotNull())
         .withColumn("place", F.coalesce(place, F.lit(0)))
-        .groupBy("user_id", "dt")
+        .groupBy("user_id", month)
         .agg(
             *_type_sums(),
             F.count(F.lit(1)).alias("action_rows"),
             F.coalesce(F.sum("action_count"), F.lit(0)).alias("actions"),
-            F.bit_or(F.expr("1L << CAST(place AS INT)")).alias("types"),
-        )
-        .groupBy("user_id", month_start("dt").alias("month"))
-        .agg(
-            *[F.sum(c).alias(c) for c in sums],
-            F.count(F.lit(1)).alias("active_days"),
-            F.bit_count(F.bit_or("types")).alias("action_types"),
-            F.count_if(day <= 15).alias("early_days"),
-            F.count_if(day > 15).alias("late_days"),
+            F.bit_count(F.bit_or(F.expr("1L << CAST(place AS INT)"))).alias("action_types"),
+            days_seen.alias("days"),
             F.max(day).alias("last_active_day"),
             F.min(day).alias("first_active_day"),
         )
+        .withColumns({"active_days": F.bit_count("days"), "early_days": F.bit_count(early)})
+        .withColumn("late_days", F.col("active_days") - F.col("early_days"))
+        .drop("days")
     )
     money = (
         spend.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "dt")
-        .agg(F.sum("spend").alias("spend"), F.sum("spend_coin").alias("spend_coin"))
-        .groupBy("user_id", month_start("dt").alias("month"))
+        .groupBy("user_id", month)
         .agg(
             F.coalesce(F.sum("spend"), F.lit(0)).alias("spend"),
             F.coalesce(F.sum("spend_coin"), F.lit(0)).alias("spend_coin"),
-            F.count(F.lit(1)).alias("spend_days"),
+            F.bit_count(days_seen).alias("spend_days"),
         )
     )
     days = F.dayofmonth(F.last_day("month"))

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
 from ..functions.labels import KNOWN_SEGMENTS
+from ..session import job_dir
+from ..sources.io import written
 from .features import ACTION_TYPES, log_features, monthly_activity
 
 HOLDOUT_MODULUS = 5
@@ -47,24 +49,24 @@ def segment_predictions(segments: DataFrame, actions: DataFrame, spend: DataFram
     earlier = F.lag("target").over(Window.partitionBy("user_id").orderBy("month"))  # of the latest month before
     before = monthly_targets(segments).withColumn("earlier", F.coalesce(earlier, F.lit("")))
     known = [F.when(F.col("earlier") == label, 1.0).otherwise(0.0).alias(f"was_{label[0]}") for label in KNOWN_SEGMENTS]
-    data = before.select("*", *known).join(feats, ["user_id", "month"], "left").na.fill(0)
     cols = [f"log_{c}" for c in magnitudes] + [
         "active_share", "spend_share", "rows_per_day", "actions_per_day", "action_types", "last_active_day", "first_active_day",
     ] + [f"was_{label[0]}" for label in KNOWN_SEGMENTS]
+    data = before.select("*", *known).join(feats, ["user_id", "month"], "left").na.fill(0).select("user_id", "month", "target", *cols)
+    # Stored once, as every step of the fit and the predictions read the rows. Their fixed order and a tight
+    # tolerance give equal accounts an equal model in every run.
+    data = written(data.sortWithinPartitions("user_id", "month"), job_dir(data.sparkSession, "segment-features"))
+    train = data.where(~is_held_out())
+    # Only labels seen in training are classes: the intercept of a class without rows has no optimum.
+    indexer = StringIndexer(inputCol="target", outputCol="label").fit(train)
     pipeline = Pipeline(
         stages=[
-            StringIndexer(inputCol="target", outputCol="label", handleInvalid="keep"),
             VectorAssembler(inputCols=cols, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.001, tol=1e-7),
+            LogisticRegression(family="multinomial", maxIter=200, regParam=0.001, tol=1e-7),
         ]
     )
-    # Rows in a fixed order and a tight tolerance: equal accounts give an equal model in every run.
-    train = data.where(~is_held_out()).sortWithinPartitions("user_id", "month").persist()
-    model = pipeline.fit(train)
-    train.unpersist()
-    labels = model.stages[0].labels
-    scored = model.transform(data.where(is_held_out()))
-    return IndexToString(inputCol="prediction", outputCol="predicted_cluster", labels=labels).transform(scored).select(
+    scored = pipeline.fit(indexer.transform(train)).transform(data.where(is_held_out()))
+    return IndexToString(inputCol="prediction", outputCol="predicted_cluster", labels=indexer.labels).transform(scored).select(
         "user_id", "month", "predicted_cluster", "target"
     )

@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from memberlens.models import churn, clustering, forecast, joining, lifetime, segments
+from memberlens.models import churn, clustering, features, forecast, joining, lifetime, segments
 from memberlens.operators import billing, membership
 from memberlens.sources.tables import scan_table
 
@@ -92,6 +92,31 @@ def test_segment_model_never_sees_held_out_targets(spark, tables):
     assert joined.where(F.col("predicted_cluster") != F.col("other")).count() == 0
 
 
+def test_segment_model_stores_its_features_once(spark, tables):
+    # Made-up rows: training knows one label, the held-out account has another.
+    rows = [(dt.date(2018, 4, day), user, label, dt.date(2018, 4, day)) for user, label in ((1, "1_LIGHT"), (2, "1_LIGHT"), (5, "4_HEAVY")) for day in (1, 2)]
+    feed = spark.createDataFrame(rows, tables["segment_daily"].schema)
+    preds = segments.segment_predictions(feed, tables["action_daily"], tables["spend_daily"])
+    assert [tuple(r) for r in preds.collect()] == [(5, dt.date(2018, 4, 1), "1_LIGHT", "4_HEAVY")]
+    assert preds.inputFiles() and all("/segment-features-" in name for name in preds.inputFiles())
+
+
+def test_monthly_activity_shuffles_each_table_once(spark, tables):
+    day = lambda month, number: dt.date(2018, month, number)
+    acted = [(day(4, 1), 1, "view", 2), (day(4, 1), 1, "click", 3), (day(4, 15), 1, "view", 1), (day(4, 16), 1, "other", 4), (day(5, 31), 1, "view", None)]
+    spent = [(day(4, 30), 1, 10, 1), (day(4, 30), 1, 5, None), (day(4, 2), 1, 1, 1)]
+    actions, spend = (
+        spark.createDataFrame([(*r, r[0]) for r in rows], tables[name].schema) for name, rows in (("action_daily", acted), ("spend_daily", spent))
+    )
+    got = features.monthly_activity(actions, spend)
+    columns = ["n_view", "n_click", "action_rows", "actions", "active_days", "action_types", "early_days", "late_days"]
+    columns += ["first_active_day", "last_active_day", "spend", "spend_coin", "spend_days"]
+    assert [tuple(r) for r in got.orderBy("month").select(columns).collect()] == [
+        (3, 3, 4, 10, 3, 3, 2, 1, 1, 16, 16, 2, 2), (0, 0, 1, 0, 1, 1, 0, 1, 31, 31, 0, 0, 0)
+    ]
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_clusters_assign_each_account_to_its_nearest_center(spark, tables):
     assigned = clustering.engagement_clusters(tables["action_daily"], tables["spend_daily"]).select("cluster", "features").toPandas()
     pts = np.array(assigned["features"].tolist())

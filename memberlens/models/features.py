@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
+from ..functions.labels import ACTION_TYPES
 from ..operators.months import day_bit
 
-# Action types of the action feed, each summed into its own feature column.
-ACTION_TYPES = ("view", "read", "click", "search", "bookmark", "download", "share", "review")
 # Bits 1 to 15: the days of a month's first half.
 FIRST_HALF = (1 << 16) - 2
 

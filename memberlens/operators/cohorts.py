@@ -14,7 +14,7 @@ from ..functions.dates import month_start
 from ..functions.labels import NO_LOGIN, normalize_segment
 from .billing import MONTHLY_FEE, daily_purchase_totals, member_user_days
 from .membership import member_days
-from .months import has_day, latest_registration_months
+from .months import has_day, latest_registration_months, with_member_rows
 from .revenue import member_month_revenue
 
 
@@ -53,10 +53,10 @@ def cohort_purchase_revenue(members: DataFrame, purchases: DataFrame) -> DataFra
 
     A user-day with total ``T`` and ``k`` member rows adds ``k * T`` under each member row's
     cohort (``k * k * T`` in all), as the original report's two joins do. ``k`` is a window
-    count over the join's own ``(user_id, dt)`` partitioning, so it adds no shuffle.
+    count over the joined purchases, which are far fewer than the member days.
     """
     totals = daily_purchase_totals(purchases.where(F.col("user_id").isNotNull()))
-    joined = totals.join(members.select("user_id", "dt", "register_dt"), ["user_id", "dt"], "inner")
+    joined = with_member_rows(totals, members)
     k = F.count(F.lit(1)).over(Window.partitionBy("user_id", "dt"))
     rolled = (
         joined.withColumn("add", F.col("payment") * k)

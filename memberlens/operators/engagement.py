@@ -7,11 +7,11 @@ map-side partial aggregation absorbs its volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, week_start
-from ..functions.labels import FEED_SEGMENTS, KNOWN_SEGMENTS, NO_LOGIN, NO_LOGIN_ACTIVITY, OTHER_LABEL, normalize_segment, segment_name, segment_rank
+from ..functions.labels import ACTION_TYPES, FEED_SEGMENTS, KNOWN_SEGMENTS, NO_LOGIN, NO_LOGIN_ACTIVITY, OTHER_LABEL, normalize_segment, segment_name, segment_rank
 from .billing import member_user_days, per_user_day
 
 
@@ -244,25 +244,44 @@ def activity_entries(
     Each ``(dt, action_type, user_id)`` total meets ``k`` member rows and ``s_L`` segment rows
     per normalized label ``L``. Both sides are counted per user-day before joining, so the
     fan-out is applied arithmetically (``k * s_L * spend``) instead of by multiplying rows.
+
+    The types of the feed and the labels have columns of their own until the joins are done: a user-day is
+    one row, shuffled once. Other types are joined by row.
     """
-    totals = daily_action_totals(actions)
     k = members.groupBy("user_id", "dt").agg(F.count(F.lit(1)).alias("k"))
-    labels = segments.groupBy(
-        "user_id", "dt", normalize_segment("user_cluster", missing_label, KNOWN_SEGMENTS).alias("label")
-    ).agg(F.count(F.lit(1)).alias("s"))
-    return (
-        totals.join(k, ["user_id", "dt"], "left")
-        .join(labels, ["user_id", "dt"], "left")
-        .join(daily_spend_totals(spend), ["user_id", "dt"], "left")
-        .select(
+    names = (missing_label, *KNOWN_SEGMENTS, OTHER_LABEL)
+    counts = segments.groupBy("user_id", "dt").agg(
+        *[F.count_if(segment_rank("user_cluster") == rank).alias(f"s{rank}") for rank in range(len(names))]
+    )
+    money = daily_spend_totals(spend)
+    labels = [F.struct(F.lit(name).alias("user_cluster"), F.col(f"s{rank}").alias("s")) for rank, name in enumerate(names)]
+
+    def entries(totals: DataFrame, *columns: str | Column) -> DataFrame:
+        for lookup in (k, counts, money):
+            totals = totals.join(lookup, ["user_id", "dt"], "left")
+        # A user-day without segment rows counts once, under the missing label.
+        labelled = totals.withColumn("s0", F.coalesce("s0", F.lit(1))).select("*", F.inline(F.array(*labels))).where("s > 0")
+        return labelled.select(
             "dt",
-            "action_type",
             "user_id",
-            "count_action",
             F.when(F.col("k").isNotNull(), F.lit("gold")).otherwise(F.lit("free")).alias("user_flag"),
-            F.coalesce("label", F.lit(missing_label)).alias("user_cluster"),
-            (F.coalesce("k", F.lit(1)) * F.coalesce("s", F.lit(1))).alias("weight"),
+            "user_cluster",
+            (F.coalesce("k", F.lit(1)) * F.col("s")).alias("weight"),
             "spend",
             "spend_coin",
+            *columns,
         )
+
+    kind = F.col("action_type")
+    in_feed = F.coalesce(kind.isin(*ACTION_TYPES), F.lit(False))
+    days = actions.where(in_feed).groupBy("user_id", "dt").agg(
+        *[F.sum(F.when(kind == name, F.col("action_count"))).alias(f"n_{name}") for name in ACTION_TYPES],
+        *[F.max(F.when(kind == name, True)).alias(f"has_{name}") for name in ACTION_TYPES],
+    )
+    types = F.inline(F.array(*[
+        F.struct(F.lit(name).alias("action_type"), F.col(f"n_{name}").alias("count_action"), F.col(f"has_{name}").alias("present"))
+        for name in ACTION_TYPES
+    ]))
+    return entries(days, types).where("present").drop("present").unionByName(
+        entries(daily_action_totals(actions.where(~in_feed)), "action_type", "count_action")
     )

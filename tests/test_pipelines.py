@@ -4,6 +4,7 @@ run resumes to the same result as an uninterrupted one."""
 import datetime as dt
 import glob
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -276,3 +277,28 @@ def test_a_refresh_reads_the_statuses_once_per_window(spark, folder, monkeypatch
     assert sorted(scans) == [(reports.WINDOW_START, reports.SHORT_WINDOW_END), (reports.WINDOW_START, reports.WINDOW_END)]
     for name, path in paths.items():
         assert same(spark.read.parquet(path), P.REPORTS[name](spark, folder)), name
+
+
+def test_stored_member_days_keep_the_days_of_a_month_together(spark, folder):
+    days = reports.member_days_to_store(spark, folder)
+    assert same(days, reports.window_member_days(spark, folder))
+    keys = ["user_id", F.trunc("dt", "month"), "register_dt", "withdraw_dt"]
+    parts = days.groupBy(*keys, F.spark_partition_id()).count().count()
+    assert 0 < parts == days.select(*keys).distinct().count()
+
+
+def test_activity_counts_types_outside_the_feed_too(spark, tmp_path):
+    day, kinds = D("2018-04-02"), ("view", "zoom", None)
+    made_up = {
+        "member_status_daily": [(day, 1, reg, "NULL", day) for reg in ("2018-04-01", "2018-04-02")],
+        "segment_daily": [(day, 1, label, day) for label in ("4_HEAVY", "4_HEAVY", "odd", None)],
+        "action_daily": [(day, user, kind, n, day) for user in (1, 2, None) for kind in kinds for n in (2, None)],
+        "spend_daily": [(day, 1, 10, 1, day)],
+    }
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame(made_up.get(name, []), schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = reports.daily_activity_by_tier(spark, str(tmp_path))
+    columns = ("action_type", "user_flag", "user_cluster", "action_uu", "sum_count_action", "spned", "spend_coin")
+    want = {(kind, "free", "0_NO-LOGIN_GOLD", 1, 4, None, None) for kind in kinds}
+    want |= {(kind, "gold", label, 1, 2, 20 * n, 2 * n) for kind in kinds for label, n in (("4_HEAVY", 2), ("else", 1), ("0_NO-LOGIN_GOLD", 1))}
+    assert Counter(tuple(r) for r in got.select(*columns).collect()) == Counter(want)

@@ -7,12 +7,15 @@ map-side partial aggregation absorbs its volume.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, week_start
 from ..functions.labels import ACTION_TYPES, FEED_SEGMENTS, KNOWN_SEGMENTS, NO_LOGIN, NO_LOGIN_ACTIVITY, OTHER_LABEL, normalize_segment, segment_name, segment_rank
 from .billing import member_user_days, per_user_day
+from .months import day_bit, user_months
 
 
 def attach_segment(df: DataFrame, segments: DataFrame, day_col: str = "dt") -> DataFrame:
@@ -36,12 +39,22 @@ def lowest_segment_per_registration(members: DataFrame, segments: DataFrame, mis
 
     A member day without a segment row takes ``missing_label``, which sorts first; ``else``
     sorts last. Null users are kept here so that callers decide how to count them.
+    Both tables are shuffled as months: each rank has the days on which the user had its label.
     """
+    ranks = range(len(KNOWN_SEGMENTS) + 2)
+    by_rank = segments.groupBy("user_id", month_start("dt").alias("month")).agg(
+        *[F.bit_or(F.when(segment_rank("user_cluster") == rank, day_bit())).alias(f"days{rank}") for rank in ranks]
+    )
+    marked = [F.coalesce(f"days{rank}", F.lit(0)) for rank in ranks]
+    without = F.col("days").bitwiseAND(F.bitwise_not(reduce(Column.bitwiseOR, marked))) != 0
+    lowest = F.when(without, 0)
+    for rank in ranks:
+        lowest = lowest.when(F.col("days").bitwiseAND(marked[rank]) != 0, rank)
     return (
-        members.select("user_id", "dt", "register_dt")
-        .join(lowest_rank_per_user_day(segments), ["user_id", "dt"], "left")
+        user_months(members, "register_dt")
+        .join(by_rank, ["user_id", "month"], "left")
         .groupBy("user_id", "register_dt")
-        .agg(F.min(F.coalesce("rank", F.lit(0))).alias("rank"))
+        .agg(F.min(lowest).alias("rank"))
         .select("user_id", "register_dt", segment_name("rank", missing_label).alias("user_cluster"))
     )
 

@@ -87,3 +87,12 @@ def test_snapshots_are_grouped_by_month(spark, data_root, job):
     assert keys
     for line in keys:
         assert not (re.search(r"\bdt#", line) and re.search(r"\bregister_dt#", line)), line
+
+
+def test_lowest_segments_are_shuffled_by_month(spark, data_root):
+    from memberlens.operators import engagement, membership
+    from memberlens.sources.tables import scan_table
+
+    status, segments = (scan_table(spark, os.path.join(data_root, "sf0.001"), t) for t in ("member_status_daily", "segment_daily"))
+    plan = engagement.lowest_segment_per_registration(membership.member_rows(status), segments)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" in plan and not re.search(r"hashpartitioning\([^)]*\bdt#", plan)
